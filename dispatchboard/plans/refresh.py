@@ -110,12 +110,15 @@ def run_refresh(store: BoardStore, sources: Sources, as_of: datetime | str, vers
     """
     board = store.read_latest()
     ex = cycle_extracts(sources, as_of, settings)
+    # the call extract feeds both the quarantine and the upsert
+    ex.calls = ex.calls.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         next_board, conflicts = apply_extracts(board, ex, as_of, settings)
         if quarantine is not None:
             conflicts.write.mode("append").parquet(f"{quarantine}/version={version}")
         store.write_board(next_board, version)
     finally:
+        ex.calls.unpersist()
         ex.release()
     return store.read_version(version)
 

@@ -1,0 +1,73 @@
+"""Odd rows (NULLs, repeats, repeated keys) and streams split into batches."""
+
+import os
+
+import pytest
+
+from dispatchboard import jobs
+from dispatchboard.plans import extracts, refresh
+from dispatchboard.plans.reference_sql import render
+from dispatchboard.session import new_run_folder
+from dispatchboard.sources.tables import Sources
+from dispatchboard.streaming.extracts import (
+    arrived_units_stream,
+    narratives_stream,
+    read_narratives,
+    read_unit_counts,
+)
+from tests.helpers import assert_same, duck, rows_of_spark
+
+
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("recent_calls", extracts.RECENT_CALLS_SQL),
+    ("call_narratives", extracts.CALL_NARRATIVES_SQL),
+    ("arrived_units", extracts.ARRIVED_UNITS_SQL),
+    ("refresh_board", refresh.REFRESH_BOARD_SQL),
+])
+def test_odd_rows(spark, odd, name, sql):
+    df = getattr(jobs, name)(spark, odd)
+    assert_same(df, duck(odd), render(sql, jobs.DEFAULT_AS_OF))
+
+
+def _split_comments(spark, folder, run):
+    table = spark.read.parquet(os.path.join(folder, "comments.parquet"))
+    for part in range(3):
+        table.filter(f"pmod(hash(comm, cdts), 3) = {part}").coalesce(1) \
+            .write.mode("append").parquet(f"{run}/comments")
+    return f"{run}/comments"
+
+
+def test_narratives_stream_in_batches(spark, sf0001):
+    run = new_run_folder(spark, "test-narr-stream")
+    stream_dir = _split_comments(spark, sf0001, run)
+    sources = Sources.from_folder(spark, sf0001)
+    q = narratives_stream(spark, stream_dir, sources, jobs.DEFAULT_AS_OF, f"{run}/out",
+                          f"{run}/ck", available_now=True)
+    q.awaitTermination()
+    got = read_narratives(spark, f"{run}/out")
+    want = extracts.call_narratives(sources, jobs.DEFAULT_AS_OF)
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_unit_stream_in_batches(spark, sf0001):
+    run = new_run_folder(spark, "test-unit-stream")
+    table = spark.read.parquet(os.path.join(sf0001, "unit_history.parquet"))
+    for part in range(3):
+        table.filter(f"pmod(hash(unid, num_1), 3) = {part}").coalesce(1) \
+            .write.mode("append").parquet(f"{run}/units")
+    sources = Sources.from_folder(spark, sf0001)
+    arrived_units_stream(spark, f"{run}/units", sources, jobs.DEFAULT_AS_OF, f"{run}/out",
+                         f"{run}/ck", available_now=True).awaitTermination()
+    got = read_unit_counts(spark, f"{run}/out")
+    want = extracts.arrived_units(sources, jobs.DEFAULT_AS_OF)
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_kept_lines_stream(spark, sf0001):
+    assert rows_of_spark(jobs.stream_kept_lines(spark, sf0001)) == \
+        rows_of_spark(jobs.kept_comment_lines(spark, sf0001))
