@@ -26,8 +26,8 @@ from dispatchboard.functions.stamps import cutoff_stamp
 from dispatchboard.functions.text import join_lines, repeat_each
 from dispatchboard.operators.aggregates import count_distinct_by, first_lines, ordered_collect
 from dispatchboard.operators.filters import after, code_is, flag_set, has_text
-from dispatchboard.operators.joins import join_location, join_units, restrict_to
-from dispatchboard.operators.sizing import fits_broadcast
+from dispatchboard.operators.joins import join_location, join_units
+from dispatchboard.operators.sizing import fits_broadcast, maybe_broadcast
 from dispatchboard.plans.reference_sql import CLEAN_CTES, NARRATIVE_ORDER, VISIBLE_LINES
 from dispatchboard.settings import DEFAULT_SETTINGS, BoardSettings
 from dispatchboard.sources.schemas import CALL_KEY, EXTRACT_COLUMNS
@@ -72,6 +72,22 @@ def visible_comment_lines(sources: Sources, settings: BoardSettings = DEFAULT_SE
     return plain.filter(is_visible(F.col("comm"), settings.rules))
 
 
+def visible_lines_of(calls: CallSlice, sources: Sources,
+                     settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Visible plain lines of the events of ``calls``.
+
+    The lines are joined to the events first and checked against the rules
+    after: the rule check reads a column of the event side, so the optimizer
+    keeps it above the join and the regexes run only on lines of recent
+    events, not on the whole comments table.
+    """
+    per_event = calls.calls.groupBy("eid").agg(F.count(F.lit(1)).alias("_calls"))
+    plain = sources.comments(where=code_is("comm_key", 0) & has_text("comm"))
+    joined = plain.join(maybe_broadcast(per_event, calls.small), "eid")
+    text = F.when(F.col("_calls") > 0, F.col("comm"))
+    return joined.filter(is_visible(text, settings.rules)).drop("_calls")
+
+
 # ---------------------------------------------------------------- recent calls
 
 def recent_calls_from(calls: CallSlice, sources: Sources) -> DataFrame:
@@ -114,10 +130,7 @@ def event_line_heads(lines: DataFrame, settings: BoardSettings = DEFAULT_SETTING
 def narratives_from(calls: CallSlice, sources: Sources,
                     settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
     copies = call_copies(calls.calls)
-    events = calls.calls.select("eid").distinct()
-    lines = restrict_to(visible_comment_lines(sources, settings), events, "eid",
-                        small_keys=calls.small)
-    heads = event_line_heads(lines, settings)
+    heads = event_line_heads(visible_lines_of(calls, sources, settings), settings)
     texts = repeat_each(F.col("texts"), F.col("copies"))
     return copies.join(heads, "eid").select(
         *CALL_KEY,
@@ -157,9 +170,7 @@ def ordered_call_lines(sources: Sources, as_of: datetime | str,
     every visible line of the call's event.
     """
     calls = open_call_slice(sources, cutoff_stamp(as_of, settings.call_minutes), settings)
-    lines = restrict_to(visible_comment_lines(sources, settings),
-                        calls.calls.select("eid").distinct(), "eid", small_keys=calls.small)
-    per_event = ordered_collect(lines, ["eid"])
+    per_event = ordered_collect(visible_lines_of(calls, sources, settings), ["eid"])
     return call_copies(calls.calls).join(per_event, "eid").select(
         *CALL_KEY, repeat_each(F.col("texts"), F.col("copies")).alias("lines"))
 
@@ -172,8 +183,7 @@ def narrative_truncations(sources: Sources, as_of: datetime | str,
     aggregate map-side, so no text is ever assembled.
     """
     calls = open_call_slice(sources, cutoff_stamp(as_of, settings.call_minutes), settings)
-    lines = restrict_to(visible_comment_lines(sources, settings),
-                        calls.calls.select("eid").distinct(), "eid", small_keys=calls.small)
+    lines = visible_lines_of(calls, sources, settings)
     per_event = lines.groupBy("eid").agg(F.count(F.lit(1)).alias("n"),
                                          F.sum(F.length("comm")).alias("chars"))
     sep = len(settings.separator)
