@@ -149,14 +149,19 @@ def approx_units_by_agency(sources: Sources, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("unid", rsd).cast("bigint").alias("units"))
 
 
-def approx_units_per_event(sources: Sources, rsd: float = 0.05) -> DataFrame:
-    """Per-event HyperLogLog++ estimate of distinct arrived units.
-
-    Sketches merge map-side, so no exact distinct set is shuffled; an event
-    whose units are all NULL gets exactly 0.
+def approx_units_per_event(sources: Sources, lg_config_k: int = 12) -> DataFrame:
+    """Per-event estimate of distinct arrived units from HLL sketches.
+
+    ``hll_sketch_agg`` (Apache DataSketches) keeps small sets as exact
+    coupon lists and only turns to registers for large ones, so small
+    events are counted exactly while the largest incident costs one
+    fixed-size sketch; sketches merge map-side, so no distinct set is
+    shuffled.  With ``lg_config_k = 12`` the relative standard error is
+    about 1.6%.  An event whose units are all NULL gets exactly 0.
     """
+    sketch = F.hll_sketch_agg(F.col("unid"), lg_config_k)
     return arrived_unit_rows(sources).groupBy("eid").agg(
-        F.approx_count_distinct("unid", rsd).cast("bigint").alias("unit_count"))
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("unit_count"))
 
 
 def conflicting_locations(sources: Sources) -> DataFrame:

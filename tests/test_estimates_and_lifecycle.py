@@ -1,0 +1,61 @@
+"""Approximate counts against exact ones; call lifecycles against stored versions."""
+
+from collections import defaultdict
+
+from pyspark.sql import functions as F
+
+from dispatchboard import jobs
+from dispatchboard.plans.replay import Replay, Schedule, replay_sequential
+from dispatchboard.session import new_run_folder
+from dispatchboard.sources.store import BoardStore
+
+
+def test_approx_units_by_agency_within_ten_percent(spark, sf001):
+    exact = {r.ag_id: r.n for r in jobs.arrived_unit_rows(spark, sf001)
+             .filter("unid IS NOT NULL").groupBy("ag_id")
+             .agg(F.count_distinct("unid").alias("n")).collect()}
+    approx = {r.ag_id: r.units for r in jobs.approx_units_by_agency(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    for ag, n in exact.items():
+        assert abs(approx[ag] - n) <= 0.1 * n, ag
+
+
+def test_approx_units_per_event_error_bounds(spark, sf001):
+    exact = {r.eid: r.unit_count for r in jobs.units_arrived_per_event(spark, sf001).collect()}
+    approx = {r.eid: r.unit_count for r in jobs.approx_units_per_event(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    close = 0
+    for eid, n in exact.items():
+        if n == 0:
+            assert approx[eid] == 0
+            close += 1
+            continue
+        err = abs(approx[eid] - n) / n
+        assert err <= 0.3, eid
+        close += err <= 0.1
+    assert close >= 0.95 * len(exact)
+
+
+def test_lifecycle_matches_stored_versions(spark, sf0001):
+    board, sources, ticks = jobs._board(spark, sf0001), jobs._sources(spark, sf0001), \
+        jobs._ticks(spark, sf0001)
+    schedule = Schedule.from_ticks(ticks, 1, 4)
+    run = new_run_folder(spark, "test-lifecycle")
+    store = BoardStore(spark, f"{run}/seq", base=board)
+    replay_sequential(store, sources, schedule)
+    seen = defaultdict(set)
+    frames = [(0, board)] + [(t, store.read_version(t)) for t, _ in schedule.ticks]
+    for tick, frame in frames:
+        for r in frame.select("eid", "num_1", "ad_ts").dropna().distinct().collect():
+            seen[tuple(r)].add(tick)
+    replay = Replay(board, sources, schedule, work=f"{run}/spans")
+    try:
+        got = {(r.eid, r.num_1, r.ad_ts): r for r in replay.lifecycle(first_label=0).collect()}
+    finally:
+        replay.release()
+    assert set(got) == set(seen)
+    for key, ticks_on in seen.items():
+        r = got[key]
+        assert (r.first_tick, r.last_tick, r.ticks_on) == (min(ticks_on), max(ticks_on),
+                                                          len(ticks_on)), key
+        assert (r.exit == "on_board") == (r.last_tick == 4), key
