@@ -400,5 +400,3 @@ def stream_arrived_units(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
                          "unit_history.parquet", available_now=True).awaitTermination()
     return read_unit_counts(spark, sink)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]

@@ -35,7 +35,7 @@ from dispatchboard.plans.extracts import (
 )
 from dispatchboard.plans.reference_sql import CLEAN_CTES, NARRATIVE_ORDER, RULES_REGEX, VISIBLE_LINES
 from dispatchboard.settings import DEFAULT_SETTINGS, BoardSettings
-from dispatchboard.sources.schemas import ADDRESS_COLUMNS, BOARD_COLUMNS, CALL_KEY, SOURCE_SCHEMAS
+from dispatchboard.sources.schemas import ADDRESS_COLUMNS, CALL_KEY, SOURCE_SCHEMAS
 from dispatchboard.sources.tables import Sources
 
 # ------------------------------------------------------------ filtered views
@@ -474,3 +474,28 @@ SELECT eid, num_1, ag_id, ad_ts, substr(ad_ts, 1, 14) AS ad_prefix,
        CASE WHEN length(ad_ts) > 14 THEN substr(ad_ts, 15) END AS ad_suffix,
        {_PARSE.format(c='ad_ts')} AS ad_time
 FROM calls_c"""
+
+_STAMP_VALUES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value FROM {t}_c"
+    for t, cols in STAMP_COLUMNS.items() for c in cols)
+
+QUARANTINE_BAD_STAMPS_SQL = _clean_sql("calls") + f"""
+, v AS ({_STAMP_VALUES})
+SELECT table_name, column_name, value, count(*) AS rows FROM v
+WHERE CASE WHEN value IS NULL THEN column_name = 'ad_ts' AND table_name IN ('calls', 'board')
+           ELSE NOT (regexp_full_match(value, '[0-9]{{14}}[A-Z]{{0,2}}')
+                     AND try_strptime(substr(value, 1, 14), '%Y%m%d%H%M%S') IS NOT NULL) END
+GROUP BY table_name, column_name, value"""
+
+CONFLICTS_BY_TICK_SQL = _clean_sql("calls") + """
+, src AS (
+  SELECT DISTINCT t.tick_id, t.as_of, a.eid, a.ag_id, a.tycod, a.sub_tycod, a.ad_ts, a.udts,
+         a.xdts, a.num_1, e.estnum, e.edirpre, e.efeanme, e.efeatyp, e.xstreet1, e.xstreet2,
+         a.esz
+  FROM ticks t
+  JOIN calls_c a ON a.ad_ts > strftime(t.as_of - INTERVAL 8 MINUTE, '%Y%m%d%H%M%S')
+  JOIN locations_c e ON a.eid = e.eid
+  WHERE a.open_and_curent = 'T' AND e.curent = 'T')
+SELECT tick_id, as_of, eid, num_1, ad_ts, count(*) AS n_rows FROM src
+WHERE eid IS NOT NULL AND num_1 IS NOT NULL AND ad_ts IS NOT NULL
+GROUP BY tick_id, as_of, eid, num_1, ad_ts HAVING count(*) > 1"""

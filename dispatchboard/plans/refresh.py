@@ -210,3 +210,15 @@ DROP_CLOSED_SQL = f"WITH {CLEAN_CTES}\nSELECT * FROM board_c WHERE xdts IS NULL"
 
 EXPIRE_BOARD_SQL = (f"WITH {CLEAN_CTES}\nSELECT * FROM board_c "
                     "WHERE ad_ts IS NULL OR substr(ad_ts, 1, 14) >= '$cut_2h'")
+
+MISSED_CLOSURES_SQL = _BOARD_STEPS_SQL + """,
+next_board AS (
+  SELECT * FROM step3
+  WHERE xdts IS NULL AND (ad_ts IS NULL OR substr(ad_ts, 1, 14) >= '$cut_2h'))
+SELECT k.eid, k.num_1, k.ad_ts, min(c.xdts) AS closed_at
+FROM (SELECT DISTINCT eid, num_1, ad_ts FROM next_board
+      WHERE eid IS NOT NULL AND num_1 IS NOT NULL AND ad_ts IS NOT NULL) k
+JOIN calls_c c ON c.eid = k.eid AND c.num_1 = k.num_1 AND c.ad_ts = k.ad_ts
+WHERE c.xdts IS NOT NULL AND substr(c.xdts, 1, 14) <= '$as_of_stamp'
+GROUP BY k.eid, k.num_1, k.ad_ts
+"""

@@ -41,7 +41,7 @@ from dispatchboard.operators.merge import split_conflicts, update_matched
 from dispatchboard.plans.refresh import cycle_extracts, run_refresh
 from dispatchboard.session import new_run_folder
 from dispatchboard.settings import DEFAULT_SETTINGS, BoardSettings
-from dispatchboard.sources.schemas import BOARD_COLUMNS, CALL_KEY, TICKS, UPSERT_COLUMNS
+from dispatchboard.sources.schemas import BOARD, BOARD_COLUMNS, CALL_KEY, UPSERT_COLUMNS
 from dispatchboard.sources.store import BoardStore
 from dispatchboard.sources.tables import Sources
 
@@ -113,8 +113,10 @@ class Replay:
         self.settings = settings
         self.m = schedule.m
         first_as_of = schedule.ticks[0][1]
+        # Counts need no cutoff list of their own: a key recent by the count
+        # look-back at any tick of the run is recent at the first one, where
+        # the extract is taken.
         cut8 = schedule.cuts(settings.call_minutes)
-        cut20 = schedule.cuts(settings.count_minutes)
         cut2h = schedule.cuts(settings.retention_minutes)
         self.extracts = cycle_extracts(sources, first_as_of, settings)
         ex = self.extracts
@@ -128,7 +130,6 @@ class Replay:
             return F.when(F.col(c).isNull(), F.lit(self.m)).otherwise(
                 _count_below(cut2h, stamp_prefix(F.col(c)), inclusive=True))
 
-        del cut20  # counts share the prefix property through the tick-1 extract
         single, null_key, conflicts = split_conflicts(ex.calls)
         # pieces read by several branches below are computed once
         self._cached = [df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -185,12 +186,12 @@ class Replay:
         self.spark = board.sparkSession
 
     # -- helpers --------------------------------------------------------------
-    def _as_board(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c)
-                           for c in BOARD_COLUMNS],
-                         *[c for c in df.columns if c.startswith("_")]).select(
-            *[F.col(c).cast(t) for c, t in zip(BOARD_COLUMNS, _board_types())],
-            *[c for c in df.columns if c.startswith("_")])
+    @staticmethod
+    def _as_board(df: DataFrame) -> DataFrame:
+        """The 17 board columns (missing ones NULL) plus any ``_`` helper columns."""
+        cols = [F.col(f.name) if f.name in df.columns
+                else F.lit(None).cast(f.dataType).alias(f.name) for f in BOARD.fields]
+        return df.select(*cols, *[c for c in df.columns if c.startswith("_")])
 
     def _merge_rest(self, df: DataFrame, small: bool) -> DataFrame:
         ex = self.extracts
@@ -322,11 +323,6 @@ class Replay:
         self.extracts.release()
 
 
-def _board_types() -> list[str]:
-    from dispatchboard.sources.schemas import BOARD
-    return [f.dataType.simpleString() for f in BOARD.fields]
-
-
 def replay_sequential(store: BoardStore, sources: Sources, schedule: Schedule,
                       settings: BoardSettings = DEFAULT_SETTINGS,
                       quarantine: str | None = None) -> DataFrame:
@@ -366,5 +362,3 @@ def advance(store: BoardStore, sources: Sources, ticks: DataFrame,
         replay.release()
     return store.latest_version()
 
-
-__all__ = ["Schedule", "Replay", "advance", "replay_sequential", "ClockNotMonotonic", "TICKS"]
