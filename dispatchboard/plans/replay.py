@@ -214,6 +214,14 @@ class Replay:
         """The board after the last tick of the run."""
         return self.spans().filter(F.col("last_j") == self.m).select(*BOARD_COLUMNS)
 
+    def version_ranges(self) -> DataFrame:
+        """Board rows with the tick ids ``from_version..to_version`` whose
+        boards hold them: the form the board store keeps."""
+        lo = F.greatest(F.col("first_j"), F.lit(1))
+        return (self.spans().filter(F.col("last_j") >= lo)
+                .select(*BOARD_COLUMNS, _tick_id(self.schedule, lo).alias("from_version"),
+                        _tick_id(self.schedule, F.col("last_j")).alias("to_version")))
+
     def versions(self) -> DataFrame:
         """Every tick's board, tagged with its tick id in ``version``."""
         lo = F.greatest(F.col("first_j"), F.lit(1))
@@ -357,7 +365,7 @@ def advance(store: BoardStore, sources: Sources, ticks: DataFrame,
         if quarantine is not None:
             replay.conflicts().write.mode("append").parquet(
                 f"{quarantine}/ticks-{first:06d}-{last:06d}")
-        store.write(replay.versions(), first, last)
+        store.write(replay.version_ranges(), first, last)
     finally:
         replay.release()
     return store.latest_version()

@@ -3,14 +3,18 @@
 Each refresh tick leaves one board version, numbered by tick id.  A write
 covers a run of consecutive versions and goes to its own segment folder::
 
-    <root>/seg-<first>-<last>-<token>/version=<tick_id>/part-*.parquet
+    <root>/seg-<first>-<last>-<token>/part-*.parquet
     <root>/seg-<first>-<last>-<token>/_SUCCESS
 
-A segment counts only once its ``_SUCCESS`` marker exists, which the job
-commit writes after every file is in place; a segment left without one (a
-crash during the write) is never read and never removed.  The board being
-read is never overwritten, so a failed cycle leaves the previous version
-readable.  An empty board is a version with no files.
+A segment stores every board row once, with the range of versions
+``from_version..to_version`` it belongs to, so a run of versions costs the
+size of its distinct rows rather than one full copy per tick; version ``v``
+is the rows whose range holds ``v`` (a row repeated on the board is stored
+repeatedly).  A segment counts only once its ``_SUCCESS`` marker exists,
+which the job commit writes after every file is in place; a segment left
+without one (a crash during the write) is never read and never removed.
+The board being read is never overwritten, so a failed cycle leaves the
+previous version readable.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ from dispatchboard.sources.schemas import BOARD, BOARD_COLUMNS
 
 _MARKER = "_SUCCESS"
 
+SEGMENT = StructType(BOARD.fields + [StructField("from_version", LongType(), True),
+                                     StructField("to_version", LongType(), True)])
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -70,13 +77,14 @@ class BoardStore:
         return max(s.last for s in segs) if segs else None
 
     def _read_segment(self, seg: Segment) -> DataFrame:
-        schema = StructType(BOARD.fields + [StructField("version", LongType(), True)])
-        return self.spark.read.schema(schema).parquet(seg.path)
+        return self.spark.read.schema(SEGMENT).parquet(seg.path)
 
     def read_version(self, version: int) -> DataFrame:
         for seg in self.segments():
             if seg.first <= version <= seg.last:
-                return (self._read_segment(seg).filter(F.col("version") == version)
+                v = F.lit(version)
+                return (self._read_segment(seg)
+                        .filter((F.col("from_version") <= v) & (F.col("to_version") >= v))
                         .select(*BOARD_COLUMNS))
         raise KeyError(f"no complete board version {version}")
 
@@ -90,13 +98,19 @@ class BoardStore:
         return self.read_version(latest)
 
     # -- writing -------------------------------------------------------------
-    def write(self, boards: DataFrame, first: int, last: int) -> Segment:
-        """Write versions ``first..last`` (rows tagged by a ``version`` column)
-        as one segment in one job; returns it once committed."""
+    def write(self, rows: DataFrame, first: int, last: int) -> Segment:
+        """Write versions ``first..last`` as one segment in one job.
+
+        ``rows`` holds the board columns plus ``from_version`` and
+        ``to_version``; returns the segment once committed.
+        """
         path = f"{self.root}/seg-{first:06d}-{last:06d}-{uuid.uuid4().hex[:10]}"
-        (boards.select(*BOARD_COLUMNS, F.col("version").cast("bigint"))
-         .write.mode("errorifexists").partitionBy("version").parquet(path))
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in SEGMENT.fields]) \
+            .write.mode("errorifexists").parquet(path)
         return Segment(first, last, path)
 
     def write_board(self, board: DataFrame, version: int) -> Segment:
-        return self.write(board.withColumn("version", F.lit(version)), version, version)
+        """Write one board as version ``version``."""
+        v = F.lit(version).cast("bigint")
+        return self.write(board.select(*BOARD_COLUMNS, v.alias("from_version"),
+                                       v.alias("to_version")), version, version)
