@@ -190,19 +190,18 @@ def check_board(board: DataFrame, as_of: datetime | str,
     """Rows breaking each board invariant: closed, expired, null_key, repeated_key."""
     cut = cutoff_stamp(as_of, settings.retention_minutes)
     keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in CALL_KEY])
-    per_key = board.filter(keyed).groupBy(*CALL_KEY).agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
-                           .alias("repeated_key"))
     flat = board.agg(
         F.sum(F.when(F.col("xdts").isNotNull(), 1).otherwise(0)).alias("closed"),
         F.sum(F.when(stamp_prefix(F.col("ad_ts")) < F.lit(cut), 1).otherwise(0)).alias("expired"),
         F.sum(F.when(~keyed, 1).otherwise(0)).alias("null_key"))
-    both = flat.crossJoin(repeated)
-    return both.select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("bigint")
-                 .alias("rows"))
-        for r in ("closed", "expired", "null_key", "repeated_key")])).alias("r")
-    ).select("r.rule", "r.rows")
+    per_rule = flat.select(F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.col(r).alias("rows"))
+        for r in ("closed", "expired", "null_key")])).alias("r")).select("r.rule", "r.rows")
+    per_key = board.filter(keyed).groupBy(*CALL_KEY).agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_key.agg(F.lit("repeated_key").alias("rule"),
+                           F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("rows"))
+    return per_rule.unionByName(repeated).select(
+        "rule", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 STAMP_COLUMNS = {"calls": ("ad_ts", "udts", "xdts"), "comments": ("cdts",),
