@@ -14,6 +14,7 @@ from dispatchboard.streaming.extracts import (
     narratives_stream,
     read_narratives,
     read_unit_counts,
+    recent_calls_stream,
 )
 from tests.helpers import assert_same, duck, rows_of_spark
 
@@ -71,3 +72,39 @@ def test_unit_stream_in_batches(spark, sf0001):
 def test_kept_lines_stream(spark, sf0001):
     assert rows_of_spark(jobs.stream_kept_lines(spark, sf0001)) == \
         rows_of_spark(jobs.kept_comment_lines(spark, sf0001))
+
+
+def test_recent_calls_stream_in_batches(spark, sf0001):
+    run = new_run_folder(spark, "test-calls-stream")
+    table = spark.read.parquet(os.path.join(sf0001, "calls.parquet"))
+    for part in range(3):
+        table.filter(f"pmod(hash(num_1, udts), 3) = {part}").coalesce(1) \
+            .write.mode("append").parquet(f"{run}/calls")
+    # a repeat of the first file, as a source may deliver rows twice
+    table.filter("pmod(hash(num_1, udts), 3) = 0").coalesce(1) \
+        .write.mode("append").parquet(f"{run}/calls")
+    sources = Sources.from_folder(spark, sf0001)
+    recent_calls_stream(spark, f"{run}/calls", sources, jobs.DEFAULT_AS_OF, f"{run}/out",
+                        f"{run}/ck", available_now=True).awaitTermination()
+    want = extracts.recent_calls(sources, jobs.DEFAULT_AS_OF)
+    got = spark.read.schema(want.schema).parquet(f"{run}/out")
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_narratives_stream_resumes_after_stop(spark, sf0001):
+    run = new_run_folder(spark, "test-narr-resume")
+    table = spark.read.parquet(os.path.join(sf0001, "comments.parquet"))
+    sources = Sources.from_folder(spark, sf0001)
+
+    def start():
+        narratives_stream(spark, f"{run}/comments", sources, jobs.DEFAULT_AS_OF, f"{run}/out",
+                          f"{run}/ck", available_now=True).awaitTermination()
+
+    table.filter("pmod(hash(comm, cdts), 2) = 0").coalesce(1) \
+        .write.mode("append").parquet(f"{run}/comments")
+    start()
+    table.filter("pmod(hash(comm, cdts), 2) = 1").coalesce(1) \
+        .write.mode("append").parquet(f"{run}/comments")
+    start()
+    want = extracts.call_narratives(sources, jobs.DEFAULT_AS_OF)
+    assert rows_of_spark(read_narratives(spark, f"{run}/out")) == rows_of_spark(want)
