@@ -308,6 +308,14 @@ def backfill_board(spark: SparkSession, folder: str, first_tick: int = 1,
     return store.read_latest()
 
 
+def board_versions(spark: SparkSession, folder: str, first_tick: int = 1,
+                   last_tick: int = 180) -> DataFrame:
+    """Every tick's board over ticks ``first_tick..last_tick``: the tick id
+    and the 17 board columns, one row per board row and tick."""
+    replay = _replay(spark, folder, first_tick, last_tick)
+    return replay.versions().select(F.col("version").alias("tick_id"), *BOARD_COLUMNS)
+
+
 def board_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Per tick of the day: rows inserted, overwritten, closed and expired."""
     replay = _replay(spark, folder)

@@ -55,3 +55,10 @@ def test_change_feed_is_continuous(spark, sf0001):
         assert row.rows_after == row.rows_before + row.inserted - row.closed - row.expired
     final = jobs.backfill_board(spark, sf0001).count()
     assert feed[-1].rows_after == final
+
+
+def test_board_versions_end_with_the_backfilled_board(spark, sf0001):
+    versions = jobs.board_versions(spark, sf0001, 1, 6)
+    last = versions.filter("tick_id = 6").drop("tick_id")
+    assert rows_of_spark(last) == rows_of_spark(jobs.backfill_board(spark, sf0001, 1, 6))
+    assert {r.tick_id for r in versions.select("tick_id").distinct().collect()} <= set(range(1, 7))
