@@ -24,7 +24,7 @@ from dispatchboard.functions.stamps import (
     stamp_suffix,
 )
 from dispatchboard.operators.aggregates import count_distinct_by, first_lines, ordered_collect
-from dispatchboard.operators.filters import after, code_is, flag_set
+from dispatchboard.operators.filters import after, code_is, flag_set, has_text
 from dispatchboard.operators.joins import restrict_to
 from dispatchboard.operators.sizing import maybe_broadcast
 from dispatchboard.plans.extracts import (
@@ -63,7 +63,8 @@ def arrived_unit_rows(sources: Sources) -> DataFrame:
 
 def kept_comment_lines(sources: Sources, settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Comment lines of any class that no rule suppresses; NULL text drops."""
-    return sources.comments().filter(is_visible(F.col("comm"), settings.rules))
+    return sources.comments(where=has_text("comm")).filter(is_visible(F.col("comm"),
+                                                                      settings.rules))
 
 
 def suppressed_lines(sources: Sources, settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -239,39 +239,40 @@ class Replay:
     # -- change feed ----------------------------------------------------------
     def _events(self) -> DataFrame:
         """Range events (lo, hi, inserted, updated, closed, expired): the
-        amounts apply at every position lo..hi."""
+        amounts apply at every position lo..hi.  Each span row yields its
+        events in one pass over the span table."""
         m = self.m
+        kind, closed, updated = F.col("kind"), F.col("closed"), F.col("updated")
+        last8, last_j, alive = F.col("last8"), F.col("last_j"), F.col("alive")
 
-        def ev(df: DataFrame, lo, hi, ins=0, upd=0, clo=0, exp=0) -> DataFrame:
+        def ev(cond: Column, lo, hi, ins=0, upd=0, clo=0, exp=0) -> Column:
             def c(v):
                 return v if isinstance(v, Column) else F.lit(v)
-            return df.select(c(lo).cast("int").alias("lo"), c(hi).cast("int").alias("hi"),
-                             *[c(v).cast("bigint").alias(n) for v, n in
-                               ((ins, "inserted"), (upd, "updated"), (clo, "closed"),
-                                (exp, "expired"))])
-
-        s = self.start_spans
-        f = self.fresh_spans
-        n = self.null_rows
-        last8 = F.col("last8")
-        expiring = F.col("last_j") + 1
-        parts = [
-            ev(s.filter("updated"), 1, 1, upd=1),
-            ev(s.filter(F.col("updated") & ~F.col("closed")), 2, last8, upd=1),
-            ev(s.filter("closed"), 1, 1, clo=1),
-            ev(s.filter(~F.col("closed") & (F.col("last_j") < m)), expiring, expiring, exp=1),
-            ev(f, 1, 1, ins=1),
-            ev(f.filter(~F.col("closed")), 2, last8, upd=1),
-            ev(f.filter("closed"), 1, 1, clo=1),
-            ev(f.filter("closed"), 2, last8, ins=1, clo=1),
-            ev(f.filter(~F.col("closed") & (F.col("last_j") < m)), expiring, expiring, exp=1),
-            ev(self.closed_known, 2, last8, ins=1, clo=1),
-            ev(n, 1, last8, ins=1),
-            ev(n.filter("closed"), 1, last8, clo=1),
-            ev(n.filter(~F.col("closed") & (F.col("alive") < m)), F.col("alive") + 1,
-               F.col("alive") + 1, exp=last8),
+            return F.when(cond, F.struct(
+                c(lo).cast("int").alias("lo"), c(hi).cast("int").alias("hi"),
+                c(ins).cast("bigint").alias("inserted"), c(upd).cast("bigint").alias("updated"),
+                c(clo).cast("bigint").alias("closed"), c(exp).cast("bigint").alias("expired")))
+
+        start, fresh = kind == "start", kind == "fresh"
+        known, null = kind == "known", kind == "null"
+        events = [
+            ev(start & updated, 1, 1, upd=1),
+            ev(start & updated & ~closed, 2, last8, upd=1),
+            ev(start & closed, 1, 1, clo=1),
+            ev(start & ~closed & (last_j < m), last_j + 1, last_j + 1, exp=1),
+            ev(fresh, 1, 1, ins=1),
+            ev(fresh & ~closed, 2, last8, upd=1),
+            ev(fresh & closed, 1, 1, clo=1),
+            ev(fresh & closed, 2, last8, ins=1, clo=1),
+            ev(fresh & ~closed & (last_j < m), last_j + 1, last_j + 1, exp=1),
+            ev(known, 2, last8, ins=1, clo=1),
+            ev(null, 1, last8, ins=1),
+            ev(null & closed, 1, last8, clo=1),
+            ev(null & ~closed & (alive < m), alive + 1, alive + 1, exp=last8),
         ]
-        return reduce(DataFrame.unionByName, parts).filter(F.col("hi") >= F.col("lo"))
+        exploded = self.table.select(
+            F.explode(F.filter(F.array(*events), lambda e: e.isNotNull())).alias("e"))
+        return exploded.select("e.*").filter(F.col("hi") >= F.col("lo"))
 
     def change_feed(self, start_rows: int | None = None, board: DataFrame | None = None
                     ) -> DataFrame:
