@@ -31,6 +31,9 @@ class BoardSettings:
     ``retention_minutes`` the board lifetime counted from call creation.
     ``broadcast_max_rows`` bounds any side that is broadcast to executors: a
     side is only broadcast after its row count has been measured under it.
+    The broadcast sides are narrow call slices (at most about ten columns),
+    so the default keeps a broadcast under roughly 100 MB; above it the
+    joins shuffle.
     """
 
     call_minutes: int = 8
@@ -39,7 +42,7 @@ class BoardSettings:
     narrative_cap: int = 4000
     separator: str = " "
     rules: tuple[tuple[str, str], ...] = SUPPRESSION_RULES
-    broadcast_max_rows: int = 2_000_000
+    broadcast_max_rows: int = 500_000
 
     @property
     def lines_needed(self) -> int:

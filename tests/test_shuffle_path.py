@@ -1,0 +1,57 @@
+"""With nothing small enough to broadcast, every join shuffles; results stay equal."""
+
+import pytest
+
+from dispatchboard.plans import extracts, refresh
+from dispatchboard.plans.reference_sql import render
+from dispatchboard.plans.replay import Replay, Schedule
+from dispatchboard.session import new_run_folder
+from dispatchboard.settings import BoardSettings
+from dispatchboard.sources.tables import Sources, read_board, read_ticks, table_path
+from tests.helpers import assert_same, duck, rows_of_spark
+from tests.test_plans import plan_of
+from tests.test_rules_and_cycle import AS_OF, EXPECTED, SHOWN, _golden
+
+NO_BROADCAST = BoardSettings(broadcast_max_rows=0)
+WHEN = "2026-02-03 10:00:00"
+
+
+def test_golden_cycle_without_broadcast(spark):
+    sources, board = _golden(spark)
+    nxt, _ = refresh.refresh_board(board, sources, AS_OF, NO_BROADCAST)
+    assert {tuple(r) for r in nxt.select(*SHOWN).collect()} == EXPECTED
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("recent_calls", extracts.RECENT_CALLS_SQL),
+    ("call_narratives", extracts.CALL_NARRATIVES_SQL),
+    ("arrived_units", extracts.ARRIVED_UNITS_SQL),
+])
+def test_extracts_without_broadcast(spark, sf001, name, sql):
+    df = getattr(extracts, name)(Sources.from_folder(spark, sf001), WHEN, NO_BROADCAST)
+    assert_same(df, duck(sf001), render(sql, WHEN))
+
+
+def test_refresh_without_broadcast(spark, sf001):
+    sources = Sources.from_folder(spark, sf001)
+    board = read_board(spark, table_path(sf001, "board"))
+    nxt, _ = refresh.refresh_board(board, sources, WHEN, NO_BROADCAST)
+    plan = plan_of(nxt)
+    assert "FullOuter" in plan
+    assert_same(nxt, duck(sf001), render(refresh.REFRESH_BOARD_SQL, WHEN))
+
+
+def test_replay_without_broadcast(spark, sf0001):
+    sources = Sources.from_folder(spark, sf0001)
+    board = read_board(spark, table_path(sf0001, "board"))
+    schedule = Schedule.from_ticks(read_ticks(spark, table_path(sf0001, "ticks")), 1, 180)
+    run = new_run_folder(spark, "test-no-broadcast")
+    small = Replay(board, sources, schedule, work=f"{run}/a")
+    large = Replay(board, sources, schedule, NO_BROADCAST, work=f"{run}/b")
+    try:
+        assert rows_of_spark(large.final_board()) == rows_of_spark(small.final_board())
+        assert rows_of_spark(large.change_feed(board=board)) == \
+            rows_of_spark(small.change_feed(board=board))
+    finally:
+        small.release()
+        large.release()
