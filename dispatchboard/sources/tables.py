@@ -89,6 +89,19 @@ class Sources:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         return cls(*(spark.read.parquet(table_path(folder, n)) for n in SOURCE_SCHEMAS))
 
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, properties: dict[str, str],
+                  tables: dict[str, str] | None = None,
+                  eid_bounds: tuple[int, int] | None = None,
+                  num_partitions: int = 8) -> "Sources":
+        """The sources as database tables (``tables`` maps each source name to
+        a table name).  With ``eid_bounds`` each table is read in
+        ``num_partitions`` parallel slices of the event id; ``where``
+        predicates of the accessors reach the database's WHERE clause."""
+        names = tables or {n: n for n in SOURCE_SCHEMAS}
+        return cls(*(read_jdbc(spark, url, names[n], properties, eid_bounds, num_partitions)
+                     for n in SOURCE_SCHEMAS))
+
     def calls(self, where: Column | None = None) -> DataFrame:
         return clean(self.raw_calls, SOURCE_SCHEMAS["calls"], where, "calls")
 
@@ -111,3 +124,13 @@ def read_board(spark: SparkSession, path: str) -> DataFrame:
 def read_ticks(spark: SparkSession, path: str) -> DataFrame:
     """Read the refresh clock: one row per tick with its wall-clock time."""
     return read_table(spark, path, TICKS, name="ticks")
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+              eid_bounds: tuple[int, int] | None = None, num_partitions: int = 8) -> DataFrame:
+    """Read a table through JDBC, split on ``eid`` when bounds are given."""
+    if eid_bounds is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    lower, upper = eid_bounds
+    return spark.read.jdbc(url, table, column="eid", lowerBound=lower, upperBound=upper,
+                           numPartitions=num_partitions, properties=properties)
