@@ -108,3 +108,27 @@ def test_narratives_stream_resumes_after_stop(spark, sf0001):
     start()
     want = extracts.call_narratives(sources, jobs.DEFAULT_AS_OF)
     assert rows_of_spark(read_narratives(spark, f"{run}/out")) == rows_of_spark(want)
+
+
+def test_live_clock_drives_the_board(spark, sf0001):
+    import time
+
+    from dispatchboard.sources.store import BoardStore
+    from dispatchboard.sources.tables import read_board, table_path
+    from dispatchboard.streaming.board_stream import clock_stream, maintain_board
+
+    run = new_run_folder(spark, "test-clock")
+    sources = Sources.from_folder(spark, sf0001)
+    store = BoardStore(spark, f"{run}/board", base=read_board(spark, table_path(sf0001, "board")))
+    ticks = clock_stream(spark, "2026-02-03 06:02:00", every_seconds=120)
+    query = maintain_board(ticks, store, sources, f"{run}/ck")
+    deadline = time.time() + 300
+    try:
+        while (store.latest_version() or 0) < 3 and time.time() < deadline:
+            query.awaitTermination(2)
+    finally:
+        query.stop()
+    latest = store.latest_version()
+    assert latest is not None and latest >= 3
+    assert rows_of_spark(store.read_version(3)) == \
+        rows_of_spark(jobs.backfill_board(spark, sf0001, 1, 3))
