@@ -4,17 +4,62 @@ A side is broadcast only after its row count has been measured under a
 bound; above it the join stays a shuffle join (and adaptive execution may
 still re-plan it at run time).  The frames checked here are narrow key sets
 of the look-back slices, so the count is one cheap, pushed-down scan.
+
+The same job also takes the smallest and largest join key of a side that
+proves small.  Those bounds are an exact pre-filter for the large tables
+joined to it (see :class:`Measured`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (runs one count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+@dataclass(frozen=True)
+class Measured:
+    """Verdict of one size check.
+
+    ``small`` says the side has at most the bound's rows.  Only then are
+    ``low`` and ``high`` known: the least and greatest non-NULL key
+    (both None when no row has a key).
+    """
+
+    small: bool
+    low: int | None = None
+    high: int | None = None
+
+    def key_filter(self, key: str) -> Column | None:
+        """Rows of another table that can still meet this side on ``key``.
+
+        Exact for an inner or semi join on ``key``: a row outside
+        [low, high] matches nothing.  The bounds are literals, so a Parquet
+        scan receives them as pushed filters and skips row groups whose key
+        statistics lie outside.  None when the side was not measured small.
+        """
+        if not self.small:
+            return None
+        if self.low is None:
+            return F.lit(False)
+        return F.col(key).between(F.lit(self.low), F.lit(self.high))
+
+
+def measure(df: DataFrame, max_rows: int, key: str) -> Measured:
+    """Count ``df`` up to ``max_rows + 1`` rows and take the range of ``key``.
+
+    One job.  Each partition stops after ``max_rows + 1`` rows, so a large
+    side costs no full scan; when the count stays under the bound the limit
+    cut nothing and the range is exact.
+    """
+    row = (df.select(key).limit(max_rows + 1)
+           .agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("low"),
+                F.max(key).alias("high"))
+           .first())
+    if row.n > max_rows:
+        return Measured(False)
+    return Measured(True, row.low, row.high)
 
 
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:

@@ -248,7 +248,7 @@ def lost_calls(sources: Sources, as_of: datetime | str,
     calls = open_call_slice(sources, cutoff_stamp(as_of, settings.call_minutes), settings)
     keys = calls.calls.select("eid", "num_1", "ag_id", "ad_ts").distinct()
     events = calls.calls.select("eid").distinct()
-    placed = restrict_to(current_location_rows(sources).select("eid"), events, "eid",
+    placed = restrict_to(current_location_rows(sources, calls.events).select("eid"), events, "eid",
                          small_keys=calls.small).distinct()
     return keys.join(maybe_broadcast(placed, calls.small), "eid", "left_anti")
 
@@ -303,7 +303,7 @@ def call_comment_lines(sources: Sources, settings: BoardSettings = DEFAULT_SETTI
     """Every open call paired with every comment line of its event."""
     calls = open_call_slice(sources, None, settings)
     slim = calls.calls.select("eid", "num_1", "ag_id", "ad_ts")
-    return (sources.comments().join(maybe_broadcast(slim, calls.small), "eid")
+    return (sources.comments(where=calls.events).join(maybe_broadcast(slim, calls.small), "eid")
             .select("eid", "num_1", "ag_id", "ad_ts", "cdts", "lin_grp", "lin_ord",
                     "comm_key", "comm"))
 
@@ -312,7 +312,7 @@ def call_unit_rows(sources: Sources, settings: BoardSettings = DEFAULT_SETTINGS)
     """Every open agency call paired with its unit status rows."""
     calls = open_call_slice(sources, None, settings)
     slim = calls.calls.select("eid", "num_1", "ag_id", "ad_ts")
-    return (sources.unit_history()
+    return (sources.unit_history(where=calls.events)
             .join(maybe_broadcast(slim, calls.small), ["eid", "num_1", "ag_id"])
             .select("eid", "num_1", "ag_id", "ad_ts", "unid", "unit_status"))
 
@@ -321,7 +321,7 @@ def arrived_units_all(sources: Sources, settings: BoardSettings = DEFAULT_SETTIN
     """Distinct arrived units for every open agency call, any age."""
     calls = open_call_slice(sources, None, settings)
     keys = calls.calls.select("eid", "num_1", "ag_id", "ad_ts").distinct()
-    units = arrived_unit_rows(sources).select("eid", "num_1", "ag_id", "unid")
+    units = calls.narrow(arrived_unit_rows(sources)).select("eid", "num_1", "ag_id", "unid")
     matched = units.join(maybe_broadcast(keys, calls.small), ["eid", "num_1", "ag_id"])
     return count_distinct_by(matched, ["eid", "num_1", "ag_id", "ad_ts"], "unid", "unit_count")
 

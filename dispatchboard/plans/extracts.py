@@ -10,7 +10,11 @@
 All three start from a look-back slice of open calls.  The slice is small
 next to the sources: its size is measured once, and when it is under the
 broadcast bound the large tables (locations, comments, unit history) are
-streamed against it without being shuffled.
+streamed against it without being shuffled, and the same measurement gives
+the slice's event-id range, which is handed to their scans as an exact
+pre-filter: events are numbered as they are created, so the lines, addresses
+and unit rows of recent calls sit in a narrow id range, and Parquet skips the
+row groups outside it instead of reading whole tables every cycle.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchboard.functions.rules import is_visible
@@ -27,7 +31,7 @@ from dispatchboard.functions.text import join_lines, repeat_each
 from dispatchboard.operators.aggregates import count_distinct_by, first_lines, ordered_collect
 from dispatchboard.operators.filters import after, code_is, flag_set, has_text
 from dispatchboard.operators.joins import join_location, join_units
-from dispatchboard.operators.sizing import fits_broadcast, maybe_broadcast
+from dispatchboard.operators.sizing import maybe_broadcast, measure
 from dispatchboard.plans.reference_sql import CLEAN_CTES, NARRATIVE_ORDER, VISIBLE_LINES
 from dispatchboard.settings import DEFAULT_SETTINGS, BoardSettings
 from dispatchboard.sources.schemas import CALL_KEY, EXTRACT_COLUMNS
@@ -36,10 +40,23 @@ from dispatchboard.sources.tables import Sources
 
 @dataclass
 class CallSlice:
-    """Open calls created after a cutoff, with a measured size verdict."""
+    """Open calls created after a cutoff, with a measured size verdict.
+
+    ``events`` is the pre-filter on ``eid`` that the measured key range of a
+    small slice allows on the tables joined to it; None when not measured.
+    """
 
     calls: DataFrame
     small: bool
+    events: Column | None = None
+
+    def scan_filter(self, where: Column) -> Column:
+        """``where`` narrowed to rows whose event can meet the slice."""
+        return where if self.events is None else where & self.events
+
+    def narrow(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` whose event can meet the slice (pushed to its scan)."""
+        return df if self.events is None else df.filter(self.events)
 
 
 def open_call_slice(sources: Sources, cutoff: str | None,
@@ -55,14 +72,15 @@ def open_call_slice(sources: Sources, cutoff: str | None,
     if cutoff is not None:
         where = where & after("ad_ts", cutoff)
     calls = sources.calls(where=where)
-    if small is None:
-        small = fits_broadcast(calls.select("eid", "num_1", "ag_id", "ad_ts"),
-                               settings.broadcast_max_rows)
-    return CallSlice(calls, small)
+    if small is not None:
+        return CallSlice(calls, small)
+    measured = measure(calls, settings.broadcast_max_rows, "eid")
+    return CallSlice(calls, measured.small, measured.key_filter("eid"))
 
 
-def current_location_rows(sources: Sources) -> DataFrame:
-    return sources.locations(where=flag_set("curent"))
+def current_location_rows(sources: Sources, events: Column | None = None) -> DataFrame:
+    where = flag_set("curent")
+    return sources.locations(where=where if events is None else where & events)
 
 
 def visible_comment_lines(sources: Sources, settings: BoardSettings = DEFAULT_SETTINGS
@@ -82,7 +100,7 @@ def visible_lines_of(calls: CallSlice, sources: Sources,
     events, not on the whole comments table.
     """
     per_event = calls.calls.groupBy("eid").agg(F.count(F.lit(1)).alias("_calls"))
-    plain = sources.comments(where=code_is("comm_key", 0) & has_text("comm"))
+    plain = sources.comments(where=calls.scan_filter(code_is("comm_key", 0) & has_text("comm")))
     joined = plain.join(maybe_broadcast(per_event, calls.small), "eid")
     text = F.when(F.col("_calls") > 0, F.col("comm"))
     return joined.filter(is_visible(text, settings.rules)).drop("_calls")
@@ -93,7 +111,8 @@ def visible_lines_of(calls: CallSlice, sources: Sources,
 def recent_calls_from(calls: CallSlice, sources: Sources) -> DataFrame:
     """Pair each open call of the slice with every current address of its event."""
     slim = calls.calls.select("eid", *[c for c in EXTRACT_COLUMNS[:8] if c != "eid"], "esz")
-    joined = join_location(slim, current_location_rows(sources), small_calls=calls.small)
+    joined = join_location(slim, current_location_rows(sources, calls.events),
+                           small_calls=calls.small)
     return joined.select(*EXTRACT_COLUMNS).distinct()
 
 
@@ -214,7 +233,7 @@ FROM g WHERE full_chars > 4000
 
 def arrived_units_from(calls: CallSlice, sources: Sources) -> DataFrame:
     keys = calls.calls.select("eid", "num_1", "ag_id", "ad_ts").distinct()
-    arrivals = sources.unit_history(where=code_is("unit_status", "AR"))
+    arrivals = sources.unit_history(where=calls.scan_filter(code_is("unit_status", "AR")))
     matched = join_units(keys, arrivals.select("eid", "num_1", "ag_id", "unid"),
                          small_calls=calls.small)
     return count_distinct_by(matched, ["eid", "num_1", "ag_id", "ad_ts"], "unid", "unit_count")

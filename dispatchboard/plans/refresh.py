@@ -12,7 +12,8 @@ board until it expires.  This follows the cycle's definition on purpose.
 
 The 20-minute open-call slice feeds all three extracts; it is cached once
 per cycle and its measured size decides whether the extracts and the merge
-sources are broadcast.
+sources are broadcast.  The same measurement bounds the event ids that the
+location, comment and unit scans need to read.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from dispatchboard.operators.merge import (
     merge_unit_counts,
     upsert,
 )
-from dispatchboard.operators.sizing import fits_broadcast
+from dispatchboard.operators.sizing import measure
 from dispatchboard.plans.extracts import (
     CallSlice,
     arrived_units_from,
@@ -69,14 +70,17 @@ def cycle_extracts(sources: Sources, as_of: datetime | str,
     wide = open_call_slice(sources, cut_count, settings, small=False).calls
     if cache:
         wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-    small = fits_broadcast(wide, settings.broadcast_max_rows)
-    slice_count = CallSlice(wide, small)
-    slice_call = CallSlice(wide.filter(after("ad_ts", cut_call)), small)
+    # the 8-minute slice lies inside the 20-minute one, so the wide slice's
+    # event range is a valid (if slightly wider) pre-filter for both
+    measured = measure(wide, settings.broadcast_max_rows, "eid")
+    events = measured.key_filter("eid")
+    slice_count = CallSlice(wide, measured.small, events)
+    slice_call = CallSlice(wide.filter(after("ad_ts", cut_call)), measured.small, events)
     return Extracts(
         calls=recent_calls_from(slice_call, sources),
         narratives=narratives_from(slice_call, sources, settings),
         counts=arrived_units_from(slice_count, sources),
-        small=small,
+        small=measured.small,
         cached=wide if cache else None,
     )
 

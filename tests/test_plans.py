@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from dispatchboard import jobs
+from dispatchboard.operators.sizing import measure
 from dispatchboard.plans import extracts
 from dispatchboard.settings import BoardSettings
 from dispatchboard.sources.schemas import CALLS, COMMENTS, LOCATIONS, UNIT_HISTORY
@@ -68,3 +69,55 @@ def test_hot_event_narrative_is_exact(spark):
 
     assert got == {(1, "N1"): brute(1, 2), (2, "N2"): brute(2, 1)}
     assert settings.lines_needed == 26
+
+
+def test_event_range_reaches_the_large_scans(spark, sf001):
+    for name, marker in [("call_narratives", "EqualTo(comm_key,0)"),
+                         ("recent_calls", "EqualTo(curent,T)"),
+                         ("arrived_units", "EqualTo(unit_status,AR)")]:
+        scans = [line for line in plan_of(getattr(jobs, name)(spark, sf001)).splitlines()
+                 if "PushedFilters" in line and marker in line]
+        assert scans, name
+        assert all("GreaterThanOrEqual(eid," in s and "LessThanOrEqual(eid," in s
+                   for s in scans), name
+
+
+def test_measure_gives_exact_bounds(spark):
+    df = spark.createDataFrame([(5,), (None,), (9,), (7,)], "eid bigint")
+    m = measure(df, 4, "eid")
+    assert (m.small, m.low, m.high) == (True, 5, 9)
+    assert not measure(df, 3, "eid").small
+    assert measure(df, 3, "eid").key_filter("eid") is None
+    nulls = measure(spark.createDataFrame([(None,)], "eid bigint"), 4, "eid")
+    assert nulls.small and nulls.low is None
+    rows = spark.createDataFrame([(4,), (5,), (9,), (10,), (None,)], "eid bigint")
+    assert sorted(r.eid for r in rows.filter(m.key_filter("eid")).collect()) == [5, 9]
+    assert rows.filter(nulls.key_filter("eid")).count() == 0
+
+
+def test_event_range_keeps_every_match(spark):
+    # Invented rows: lines and units of events inside, at and outside the
+    # range of the recent calls, plus rows with no event.
+    calls = [(3, "N3", "PD", "20260203095500CS", None, None, "FIRE", None, 1, "T"),
+             (8, "N8", "FD", "20260203095600CS", None, None, "EMS", None, 2, "T"),
+             (1, "N1", "PD", "20260203080000CS", None, None, "EMS", None, 3, "T")]
+    lines = [(e, "20260203095700CS", 0, 0, 0, f"line {e}") for e in (1, 3, 5, 8, 9)]
+    lines += [(None, "20260203095700CS", 0, 0, 0, "no event")]
+    locations = [(e, "T", "1", None, "MAIN", "ST", None, None) for e in (1, 3, 8, 9)]
+    units = [(e, f"N{e}", ag, f"U{e}", "AR") for e, ag in ((3, "PD"), (8, "FD"), (9, "PD"))]
+    sources = Sources(spark.createDataFrame(calls, CALLS),
+                      spark.createDataFrame(locations, LOCATIONS),
+                      spark.createDataFrame(lines, COMMENTS),
+                      spark.createDataFrame(units, UNIT_HISTORY))
+    at = "2026-02-03 10:00:00"
+    narr = {(r.eid, r.comments) for r in extracts.call_narratives(sources, at).collect()}
+    assert narr == {(3, "line 3"), (8, "line 8")}
+    assert {r.eid for r in extracts.recent_calls(sources, at).collect()} == {3, 8}
+    assert {(r.eid, r.unit_count) for r in extracts.arrived_units(sources, at).collect()} == {
+        (3, 1), (8, 1)}
+    empty = Sources(spark.createDataFrame([], CALLS),
+                    spark.createDataFrame(locations, LOCATIONS),
+                    spark.createDataFrame(lines, COMMENTS),
+                    spark.createDataFrame(units, UNIT_HISTORY))
+    assert extracts.call_narratives(empty, at).count() == 0
+    assert extracts.arrived_units(empty, at).count() == 0
