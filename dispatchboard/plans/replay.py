@@ -75,6 +75,11 @@ class Schedule:
     def m(self) -> int:
         return len(self.ticks)
 
+    @property
+    def ids(self) -> Column:
+        """Tick ids by position (1-based) as one array expression."""
+        return _literal_array([tid for tid, _ in self.ticks], "bigint")
+
     def monotonic(self) -> bool:
         times = [t for _, t in self.ticks]
         return all(a <= b for a, b in zip(times, times[1:]))
@@ -88,16 +93,28 @@ class Schedule:
         return spark.createDataFrame(rows, "j int, tick_id bigint, as_of timestamp_ntz")
 
 
-def _count_below(cuts: list[str], value: Column, inclusive: bool = False) -> Column:
-    arr = F.array(*[F.lit(c) for c in cuts])
+def _literal_array(values: list, element_type: str) -> Column:
+    """An array of plain values (no commas) as one expression.
+
+    The values travel as a single joined string that is split and cast; the
+    optimizer folds this into one array literal.  An array of per-value
+    literals would cost one round trip to the JVM per value and a wide tree
+    that every later projection analyzes again.
+    """
+    if not values:
+        return F.array().cast(f"array<{element_type}>")
+    return F.split(F.lit(",".join(str(v) for v in values)), ",").cast(f"array<{element_type}>")
+
+
+def _count_below(cuts: Column, value: Column, inclusive: bool = False) -> Column:
+    """How many of the array ``cuts`` sort before ``value`` (or equal it)."""
     if inclusive:
-        return F.size(F.filter(arr, lambda c: c <= value))
-    return F.size(F.filter(arr, lambda c: c < value))
+        return F.size(F.filter(cuts, lambda c: c <= value))
+    return F.size(F.filter(cuts, lambda c: c < value))
 
 
 def _tick_id(schedule: Schedule, j: Column) -> Column:
-    ids = F.array(*[F.lit(tid).cast("bigint") for tid, _ in schedule.ticks])
-    return F.element_at(ids, j)
+    return F.element_at(schedule.ids, j)
 
 
 class Replay:
@@ -116,8 +133,8 @@ class Replay:
         # Counts need no cutoff list of their own: a key recent by the count
         # look-back at any tick of the run is recent at the first one, where
         # the extract is taken.
-        cut8 = schedule.cuts(settings.call_minutes)
-        cut2h = schedule.cuts(settings.retention_minutes)
+        cut8 = _literal_array(schedule.cuts(settings.call_minutes), "string")
+        cut2h = _literal_array(schedule.cuts(settings.retention_minutes), "string")
         self.extracts = cycle_extracts(sources, first_as_of, settings)
         ex = self.extracts
         small = ex.small
