@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dispatchboard.llm.quality import fit_quality
 from dispatchboard.llm.samples import marked, split_remainder
+from dispatchboard.llm.simhash import near_duplicate_groups
 from dispatchboard.llm.toxicity import ToxicityModel, fit_toxicity
 
 
@@ -41,3 +42,9 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(docs, marked(labels, "quality").filter(~held), learned)
     scored = docs.select("doc_id", held.alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near copies of documents, so that training sees each text once."""
+    groups = near_duplicate_groups(read(spark, folder, "documents"), shingle=3, max_bits=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
