@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchboard.llm.decontamination import find_contamination
 from dispatchboard.llm.quality import fit_quality
 from dispatchboard.llm.samples import marked, split_remainder
 from dispatchboard.llm.simhash import near_duplicate_groups
@@ -48,3 +49,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group near copies of documents, so that training sees each text once."""
     groups = near_duplicate_groups(read(spark, folder, "documents"), shingle=3, max_bits=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """List documents that copy benchmark items, which would spoil evaluations."""
+    return find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
