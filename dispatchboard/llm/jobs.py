@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchboard.llm.decontamination import find_contamination
+from dispatchboard.llm.packing import pack
 from dispatchboard.llm.quality import fit_quality
 from dispatchboard.llm.samples import marked, split_remainder
 from dispatchboard.llm.simhash import near_duplicate_groups
@@ -54,3 +57,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """List documents that copy benchmark items, which would spoil evaluations."""
     return find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def tokenizer_file() -> str:
+    """The tokenizer of the training runs, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every document's tokens in training sequences of 2048."""
+    return pack(read(spark, folder, "documents"), tokenizer_file())[0].drop("piece")
