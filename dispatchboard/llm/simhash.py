@@ -136,16 +136,29 @@ def _links_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
+def group_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """``prints`` with the ``group`` of each ``fingerprint`` and its ``component_id``.
 
-    ``component_id`` is the least id reachable over links, the document's own
-    included.
+    ``group`` is the least fingerprint and ``component_id`` the least ``doc_id``
+    of all rows that links reach, the row's own included.
     """
-    prints = stored(docs.select("doc_id", fingerprint("text", shingle).alias("fingerprint")), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = component_roots(near_links(firsts.select("fingerprint"), max_bits))
-    placed = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = placed.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    placed = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("group"))
+    least = placed.groupBy("group").agg(F.min("first").alias("component_id"))
+    return prints.join(placed.drop("first").join(least, "group"), "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document."""
+    prints = stored(docs.select("doc_id", fingerprint("text", shingle).alias("fingerprint")), "fingerprints")
+    return group_fingerprints(prints, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One document of each group: the row of its least id, all columns kept."""
+    row = F.struct("*").alias("document")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), fingerprint("text", shingle).alias("fingerprint"), row), "fingerprinted")
+    groups = group_fingerprints(rows.select("row", "fingerprint", F.col("document.doc_id").alias("doc_id")), max_bits)
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group").agg(F.min("row").alias("row"))
+    return rows.join(kept.select("row"), "row").select("document.*")
