@@ -74,30 +74,32 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Locate personal data in every document, to redact it or to audit a source."""
     found = read(spark, folder, "documents").select("doc_id", personal_data("text").alias("found"))
-    counts = [F.size(F.filter("found", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+
+    def of(*kinds):
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    base = F.filter("found", lambda span: span.kind.isin(*BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(of(*BASE_KINDS)).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
 def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Label every document with the licences it names, to decide what may be used."""
     found = read(spark, folder, "documents").select("doc_id", licence_notices("text").alias("found")).select("doc_id", "found.*")
-    names = F.filter("notices", lambda notice: notice.name)
+    names = F.filter("notices", lambda notice: notice["name"])
 
     def labels(notices):
-        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n.label))), ",")
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
 
     return found.select(
         "doc_id",
         "n_words",
         F.size(names).cast("long").alias("n_base"),
-        F.array_min(F.transform(names, lambda n: n.first_word)).alias("first_word"),
-        F.array_max(F.transform(names, lambda n: n.first_word)).alias("last_word"),
+        F.array_min(F.transform(names, lambda n: n["first_word"])).alias("first_word"),
+        F.array_max(F.transform(names, lambda n: n["first_word"])).alias("last_word"),
         labels(names).alias("base_labels"),
         labels(F.col("notices")).alias("labels"),
-        F.coalesce(F.array_max(F.transform("notices", lambda n: n.similarity)), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["similarity"])), F.lit(0.0)).alias("score"),
     )
