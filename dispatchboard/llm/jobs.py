@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchboard.llm.decontamination import find_contamination
+from dispatchboard.llm.language import fit_language
 from dispatchboard.llm.licences import licence_notices
 from dispatchboard.llm.packing import pack
 from dispatchboard.llm.personal_data import BASE_KINDS, personal_data
@@ -15,6 +16,7 @@ from dispatchboard.llm.quality import fit_quality
 from dispatchboard.llm.samples import marked, split_remainder
 from dispatchboard.llm.simhash import near_duplicate_groups
 from dispatchboard.llm.toxicity import ToxicityModel, fit_toxicity
+from dispatchboard.llm.warc import archive_pages, read_archives
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -103,3 +105,18 @@ def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["similarity"])), F.lit(0.0)).alias("score"),
     )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the language of every document, to balance or select languages."""
+    docs = read(spark, folder, "documents")
+    held, _ = _folds(docs, 5, 0)
+    model = fit_language(docs.filter(F.col("doc_id").isNotNull() & ~held))
+    found = docs.select("doc_id", held.alias("held_out"), model.predict("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive crawled pages, each payload once, and list the records as read back."""
+    pages = read(spark, folder, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    return read_archives(archive_pages(pages)).drop("url", "payload")
