@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dispatchboard.llm.decontamination import find_contamination
 from dispatchboard.llm.language import fit_language
 from dispatchboard.llm.licences import licence_notices
+from dispatchboard.llm.neighbours import nearest_neighbours
 from dispatchboard.llm.packing import pack
 from dispatchboard.llm.personal_data import BASE_KINDS, personal_data
 from dispatchboard.llm.quality import fit_quality
@@ -120,3 +121,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive crawled pages, each payload once, and list the records as read back."""
     pages = read(spark, folder, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
     return read_archives(archive_pages(pages)).drop("url", "payload")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest embeddings of every twentieth one, to study a corpus."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
