@@ -113,22 +113,25 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, closing_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            pieces, held = [], 0
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoder(text or "") + closing
-                for at in range(0, len(ids), 4 * capacity):
-                    piece = ids[at : at + 4 * capacity]
-                    pieces.append((row, at // 4, len(piece) // 4, crc32(piece), len(ids) // 4, piece))
-                held += len(ids)
-                if held > 1 << 25:
-                    yield _piece_batch(batch, pieces)
-                    pieces, held = [], 0
-            yield _piece_batch(batch, pieces)
+            for some in _slices(batch):
+                pieces = []
+                for row, ids in enumerate(encoder([text or "" for text in some.column(1).to_pylist()])):
+                    ids += closing
+                    for at in range(0, len(ids), 4 * capacity):
+                        piece = ids[at : at + 4 * capacity]
+                        pieces.append((row, at // 4, len(piece) // 4, crc32(piece), len(ids) // 4, piece))
+                yield _piece_batch(some, pieces)
 
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
     return docs.select("doc_id", "text").mapInArrow(encode, schema).withColumn("piece", F.monotonically_increasing_id())
 
 
+def _slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about ``size`` bytes of text."""
+    rows = max(1, batch.num_rows * size // (batch.column(1).nbytes + 1))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def _piece_batch(batch: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
     rows, *numbers, ids = zip(*pieces, strict=True) if pieces else [()] * 6
     columns = [batch.column(0).take(pa.array(rows, pa.int32())), *(pa.array(n, pa.int64()) for n in numbers), pa.array(ids, pa.binary())]
@@ -166,7 +169,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, closing_id: int
     whole = placed.filter(F.col("length") == capacity).withColumns({"sequence_id": F.col("piece") + plan.total, "offset": F.lit(0).cast("long")})
     short = stored(_ranked(short).withColumn("place", place("length", "rank")).select("*", "place.*").select(columns), "placed-pieces")
     crossing = F.col("offset") + F.col("length") > capacity
-    cut = short.filter(crossing).join(pieces.select("piece", "ids"), "piece").withColumn("first", capacity - F.col("offset"))
+    cut = stored(short.filter(crossing), "cut-pieces").join(pieces.select("piece", "ids"), "piece").withColumn("first", capacity - F.col("offset"))
     head = cut.withColumns({"length": F.col("first"), "part": F.expr("substring(ids, 1, int(4 * first))")})
     tail = cut.withColumns({"start": F.col("start") + F.col("first"), "length": F.col("length") - F.col("first"), "sequence_id": F.col("sequence_id") + 1, "offset": F.lit(0).cast("long"), "part": F.expr("substring(ids, int(4 * first) + 1)")})
     halves = head.unionByName(tail).withColumn("ids_crc32", F.crc32("part")).select(columns)

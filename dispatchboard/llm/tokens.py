@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 _ODD_SPACING = re.compile(r" \s|\0")
 _BEFORE_WORD = re.compile(r"(?= \S)")
-_KEPT_CHARS = 1 << 24
+_KEPT_PIECES = 1 << 20
+_KEPT_LENGTH = 32
 
 
 class TextEncoder:
     """Little-endian 32-bit ids of texts under a byte-level BPE tokenizer.
 
     Such a tokenizer never joins what stands before a space and the word after
-    it, so the pieces between are encoded one by one and remembered. What is
-    remembered is bounded by its characters.
+    it, so the pieces between are encoded one by one. Up to a bound, short pieces
+    are remembered; as common ones come early, most are.
     """
 
     def __init__(self, path: str):
@@ -25,17 +27,20 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
-        self._chars = 0
-
-    def __call__(self, text: str) -> bytes:
-        pieces = _BEFORE_WORD.split(text) if _ODD_SPACING.search(text) else text.replace(" ", "\0 ").split("\0")
-        if self._chars > _KEPT_CHARS:
-            self._known, self._chars = {}, 0
-        if new := list(set(pieces).difference(self._known)):
-            for piece, code in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self._known[piece] = np.array(code.ids, "<u4").tobytes()
-                self._chars += len(piece) + 8
-        return b"".join(map(self._known.__getitem__, pieces))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        split = [_BEFORE_WORD.split(text) if _ODD_SPACING.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
+        known, new = self._known, list(set(chain.from_iterable(split)).difference(self._known))
+        ids = [code.ids for code in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        data, at = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
+        for piece, code in zip(new, ids, strict=True):
+            known[piece] = data[at : (at := at + 4 * len(code))]
+        encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        room = _KEPT_PIECES - len(known) + len(new)
+        for number, piece in enumerate(new):
+            if number >= room or len(piece) > _KEPT_LENGTH:
+                del known[piece]
+        return encoded
 
 
 @lru_cache(maxsize=2)
