@@ -14,7 +14,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STAMP_FORMAT = "yyyyMMddHHmmss"
 STAMP_LENGTH = 14
 
 
@@ -32,7 +31,8 @@ def cutoff_stamp(as_of: datetime | str, minutes: int) -> str:
 
 def cutoff_column(as_of: Column, minutes: int) -> Column:
     """Column form of :func:`cutoff_stamp` for a TIMESTAMP_NTZ column."""
-    return F.date_format(as_of - F.make_dt_interval(mins=F.lit(minutes)), STAMP_FORMAT)
+    wall = (as_of - F.make_dt_interval(mins=F.lit(minutes))).cast("string")  # no time zone
+    return F.translate(F.substring(wall, 1, 19), "-: ", "")
 
 
 def stamp_prefix(stamp: Column) -> Column:
@@ -69,4 +69,4 @@ def parse_stamp(stamp: Column) -> Column:
 def is_valid_stamp(stamp: Column) -> Column:
     """True when a stamp is 14 digits of a real date-time plus at most two
     upper-case ASCII letters; NULL for a NULL stamp."""
-    return stamp.rlike("^[0-9]{14}[A-Z]{0,2}$") & parse_stamp(stamp).isNotNull()
+    return stamp.rlike("^[0-9]{14}[A-Z]{0,2}\\z") & parse_stamp(stamp).isNotNull()

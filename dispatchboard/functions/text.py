@@ -35,8 +35,15 @@ def ordered_texts(collected: Column) -> Column:
     return F.transform(F.sort_array(collected), lambda s: s["comm"])
 
 
-def repeat_each(texts: Column, copies: Column) -> Column:
-    """Repeat every element ``copies`` times in place: [a, b] x2 -> [a, a, b, b]."""
+def repeat_each(texts: Column, copies: Column, needed: int | None = None) -> Column:
+    """Repeat every element ``copies`` times in place: [a, b] x2 -> [a, a, b, b].
+
+    When only the first ``needed`` elements of the result matter, no more than
+    twice as many are built, however large ``copies`` is.
+    """
+    if needed is not None:
+        texts = F.slice(texts, F.lit(1), F.ceil(F.lit(needed) / copies).cast("int"))
+        copies = F.least(copies, F.lit(needed))
     return F.flatten(F.transform(texts, lambda t: F.array_repeat(t, copies.cast("int"))))
 
 

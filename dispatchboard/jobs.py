@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from dispatchboard.functions.stamps import as_datetime, cutoff_stamp
 from dispatchboard.operators.merge import drop_closed as drop_closed_rows
 from dispatchboard.operators.merge import expire, merge_comments, merge_unit_counts, upsert
-from dispatchboard.plans import audits, extracts
+from dispatchboard.plans import audits, extracts, replay
 from dispatchboard.plans.refresh import cycle_extracts, run_refresh
-from dispatchboard.plans.replay import Replay, Schedule, advance
+from dispatchboard.plans.replay import Schedule, advance
 from dispatchboard.session import new_run_folder
 from dispatchboard.settings import DEFAULT_SETTINGS
 from dispatchboard.sources import staging
-from dispatchboard.sources.publish import publish_to_catalog
+from dispatchboard.sources.publish import publish_newest
 from dispatchboard.sources.schemas import BOARD_COLUMNS, CALL_KEY, COMMENTS
 from dispatchboard.sources.store import BoardStore
 from dispatchboard.sources.tables import Sources, read_board, read_ticks, table_path
@@ -229,7 +229,7 @@ def upsert_calls(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataF
     written to a quarantine folder."""
     sources = _sources(spark, folder)
     ex = cycle_extracts(sources, as_of, cache=False)
-    board, conflicts = upsert(_board(spark, folder), ex.calls, small_source=ex.small)
+    board, conflicts = upsert(_board(spark, folder), ex.calls)
     conflicts.write.parquet(f"{new_run_folder(spark, 'conflicts')}/as_of")
     return board
 
@@ -284,7 +284,8 @@ def missed_closures(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
     board = refresh_board(spark, folder, as_of)
     now = as_datetime(as_of).strftime("%Y%m%d%H%M%S")
     keyed = board.select(*CALL_KEY).dropna().distinct()
-    closes = (_sources(spark, folder).calls(where=F.col("xdts").isNotNull())
+    oldest = cutoff_stamp(as_of, DEFAULT_SETTINGS.retention_minutes)  # no older call is on the board
+    closes = (_sources(spark, folder).calls(where=F.col("xdts").isNotNull() & (F.col("ad_ts") >= oldest))
               .filter(F.substring("xdts", 1, 14) <= F.lit(now)).select(*CALL_KEY, "xdts"))
     return (keyed.join(closes, list(CALL_KEY)).groupBy(*CALL_KEY)
             .agg(F.min("xdts").alias("closed_at")))
@@ -292,10 +293,10 @@ def missed_closures(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
 
 # ------------------------------------------------------------------- replay
 
-def _replay(spark: SparkSession, folder: str, first: int | None = None,
-            last: int | None = None) -> Replay:
+def _run(spark: SparkSession, folder: str, first: int | None = None,
+         last: int | None = None) -> tuple[DataFrame, Sources, Schedule]:
     schedule = Schedule.from_ticks(_ticks(spark, folder), first, last)
-    return Replay(_board(spark, folder), _sources(spark, folder), schedule)
+    return _board(spark, folder), _sources(spark, folder), schedule
 
 
 def backfill_board(spark: SparkSession, folder: str, first_tick: int = 1,
@@ -312,24 +313,23 @@ def board_versions(spark: SparkSession, folder: str, first_tick: int = 1,
                    last_tick: int = 180) -> DataFrame:
     """Every tick's board over ticks ``first_tick..last_tick``: the tick id
     and the 17 board columns, one row per board row and tick."""
-    replay = _replay(spark, folder, first_tick, last_tick)
-    return replay.versions().select(F.col("version").alias("tick_id"), *BOARD_COLUMNS)
+    versions = replay.board_versions(*_run(spark, folder, first_tick, last_tick))
+    return versions.select(F.col("version").alias("tick_id"), *BOARD_COLUMNS)
 
 
 def board_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Per tick of the day: rows inserted, overwritten, closed and expired."""
-    replay = _replay(spark, folder)
-    return replay.change_feed(board=_board(spark, folder))
+    return replay.change_feed(*_run(spark, folder))
 
 
 def call_board_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Per call key: when it was on the board during the day and why it left."""
-    return _replay(spark, folder).lifecycle(first_label=0)
+    return replay.lifecycles(*_run(spark, folder))
 
 
 def conflicts_by_tick(spark: SparkSession, folder: str) -> DataFrame:
     """Per tick of the day, the call keys the upsert refused."""
-    return _replay(spark, folder).conflicts()
+    return replay.refused_keys(spark, _sources(spark, folder), Schedule.from_ticks(_ticks(spark, folder)))
 
 
 def maintain_board_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,13 +364,13 @@ def staging_roundtrip(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return spark.createDataFrame(rows, "stage string, appended bigint, after_reset bigint")
 
 
-def publish_board_copy(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Refresh once and publish the new version to a catalog table."""
-    board = refresh_board(spark, folder, as_of)
-    run = new_run_folder(spark, "publish")
-    table = "board_" + run.rsplit("-", 1)[-1]
-    publish_to_catalog(board, table, f"{run}/board")
-    return spark.table(table)
+def publish_board_copy(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                       name: str = "dispatch_board") -> DataFrame:
+    """Refresh once and publish the new version under ``name``, as every run does."""
+    store, _ = _store(spark, folder, "publish")
+    run_refresh(store, _sources(spark, folder), as_of, version=1)
+    publish_newest(store, name)
+    return spark.table(name)
 
 
 # ----------------------------------------------------------------- streams

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchboard.functions.stamps import STAMP_LENGTH
-from dispatchboard.operators.sizing import maybe_broadcast
 from dispatchboard.sources.schemas import BOARD_COLUMNS, CALL_KEY, UPSERT_COLUMNS
 
 
@@ -55,15 +54,14 @@ def _on(board: DataFrame, tagged: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def update_matched(board: DataFrame, source: DataFrame, keys: Sequence[str],
-                   cols: Sequence[str], small_source: bool = False) -> DataFrame:
+                   cols: Sequence[str]) -> DataFrame:
     """Update-only merge: board rows whose key matches take ``cols`` from the
     source, NULLs included; unmatched source rows are discarded.
 
-    ``source`` must hold at most one row per key.  With a measured-small
-    source the board is streamed against a broadcast source, so it is
-    never shuffled.
+    ``source`` must hold at most one row per key.  No join is hinted: the
+    optimizer broadcasts a source only when its bytes, texts included, are few.
     """
-    tagged = maybe_broadcast(_tagged(source, keys, cols), small_source)
+    tagged = _tagged(source, keys, cols)
     joined = board.join(tagged, _on(board, tagged, keys), "left")
     hit = F.col("_hit").isNotNull()
     out = [F.when(hit, F.col(f"_v_{c}")).otherwise(board[c]).alias(c) if c in cols
@@ -72,8 +70,7 @@ def update_matched(board: DataFrame, source: DataFrame, keys: Sequence[str],
 
 
 def upsert(board: DataFrame, source: DataFrame, keys: Sequence[str] = CALL_KEY,
-           cols: Sequence[str] = UPSERT_COLUMNS, small_source: bool = False
-           ) -> tuple[DataFrame, DataFrame]:
+           cols: Sequence[str] = UPSERT_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Upsert call rows into the board; returns (next board, conflicts).
 
     A source row whose key matches overwrites ``cols`` of every board row
@@ -81,9 +78,7 @@ def upsert(board: DataFrame, source: DataFrame, keys: Sequence[str] = CALL_KEY,
     row with no match is inserted with those two NULL.  A non-NULL key with
     several different source rows is a conflict and none of them applies.
 
-    With a measured-small source the board is streamed twice against the
-    broadcast source (once to update, once to find matched keys) instead of
-    being shuffled; otherwise one full outer join does both.
+    One full outer join finds the rows to update and those to insert.
     """
     single, null_key, conflicts = split_conflicts(source, keys, cols)
 
@@ -92,36 +87,29 @@ def upsert(board: DataFrame, source: DataFrame, keys: Sequence[str] = CALL_KEY,
                            else F.lit(None).cast(board.schema[c].dataType).alias(c)
                            for c in BOARD_COLUMNS])
 
-    if small_source:
-        updated = update_matched(board, single, keys, cols, small_source=True)
-        tagged = F.broadcast(_tagged(single.select(*keys), keys, []))
-        matched = (board.join(tagged, _on(board, tagged, keys), "inner")
-                   .select(*[F.col(f"_k_{k}").alias(k) for k in keys]).distinct())
-        inserted = single.join(matched, list(keys), "left_anti")
-    else:
-        tagged = _tagged(single, keys, cols)
-        marked = board.withColumn("_board", F.lit(True))
-        joined = marked.join(tagged, _on(marked, tagged, keys), "full_outer")
-        hit = F.col("_hit").isNotNull()
-        on_board = F.col("_board").isNotNull()
-        updated = joined.filter(on_board).select(
-            *[F.when(hit, F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c) if c in cols
-              else F.col(c) for c in BOARD_COLUMNS])
-        inserted = joined.filter(~on_board).select(
-            *[F.col(f"_k_{k}").alias(k) for k in keys],
-            *[F.col(f"_v_{c}").alias(c) for c in cols])
+    tagged = _tagged(single, keys, cols)
+    marked = board.withColumn("_board", F.lit(True))
+    joined = marked.join(tagged, _on(marked, tagged, keys), "full_outer")
+    hit = F.col("_hit").isNotNull()
+    on_board = F.col("_board").isNotNull()
+    updated = joined.filter(on_board).select(
+        *[F.when(hit, F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c) if c in cols
+          else F.col(c) for c in BOARD_COLUMNS])
+    inserted = joined.filter(~on_board).select(
+        *[F.col(f"_k_{k}").alias(k) for k in keys],
+        *[F.col(f"_v_{c}").alias(c) for c in cols])
     next_board = updated.unionByName(as_board(inserted)).unionByName(as_board(null_key))
     return next_board, conflicts
 
 
-def merge_comments(board: DataFrame, narratives: DataFrame, small_source: bool = False) -> DataFrame:
+def merge_comments(board: DataFrame, narratives: DataFrame) -> DataFrame:
     """Replace ``comments`` on board rows whose call key has a narrative."""
-    return update_matched(board, narratives, CALL_KEY, ["comments"], small_source)
+    return update_matched(board, narratives, CALL_KEY, ["comments"])
 
 
-def merge_unit_counts(board: DataFrame, counts: DataFrame, small_source: bool = False) -> DataFrame:
+def merge_unit_counts(board: DataFrame, counts: DataFrame) -> DataFrame:
     """Replace ``unit_count`` where call key and agency match."""
-    return update_matched(board, counts, (*CALL_KEY, "ag_id"), ["unit_count"], small_source)
+    return update_matched(board, counts, (*CALL_KEY, "ag_id"), ["unit_count"])
 
 
 def drop_closed(board: DataFrame) -> DataFrame:

@@ -47,16 +47,12 @@ class Measured:
 
 
 def measure(df: DataFrame, max_rows: int, key: str) -> Measured:
-    """Count ``df`` up to ``max_rows + 1`` rows and take the range of ``key``.
+    """Count ``df`` and take the range of ``key`` in one job.
 
-    One job.  Each partition stops after ``max_rows + 1`` rows, so a large
-    side costs no full scan; when the count stays under the bound the limit
-    cut nothing and the range is exact.
+    Every task sends one row of partial results, whatever the size of ``df``.
     """
-    row = (df.select(key).limit(max_rows + 1)
-           .agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("low"),
-                F.max(key).alias("high"))
-           .first())
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("low"),
+                 F.max(key).alias("high")).first()
     if row.n > max_rows:
         return Measured(False)
     return Measured(True, row.low, row.high)

@@ -29,10 +29,9 @@ from dispatchboard.functions.rules import is_visible
 from dispatchboard.functions.stamps import cutoff_stamp
 from dispatchboard.functions.text import join_lines, repeat_each
 from dispatchboard.operators.aggregates import count_distinct_by, first_lines, ordered_collect
-from dispatchboard.operators.filters import after, code_is, flag_set, has_text
-from dispatchboard.operators.joins import join_location, join_units
-from dispatchboard.operators.sizing import maybe_broadcast, measure
-from dispatchboard.plans.reference_sql import CLEAN_CTES, NARRATIVE_ORDER, VISIBLE_LINES
+from dispatchboard.operators.filters import after, code_is, flag_set, has_text, suppress_lines
+from dispatchboard.operators.joins import join_comments, join_location, join_units
+from dispatchboard.operators.sizing import measure
 from dispatchboard.settings import DEFAULT_SETTINGS, BoardSettings
 from dispatchboard.sources.schemas import CALL_KEY, EXTRACT_COLUMNS
 from dispatchboard.sources.tables import Sources
@@ -65,8 +64,8 @@ def open_call_slice(sources: Sources, cutoff: str | None,
     """Open calls (``open_and_curent = 'T'``) with ``ad_ts`` after ``cutoff``.
 
     Both predicates reach the scan.  ``cutoff=None`` means no time limit.
-    The slice is counted (bounded by ``broadcast_max_rows``) unless the
-    caller already knows its verdict.
+    The slice is measured against ``broadcast_max_rows`` unless the caller
+    already knows its verdict.
     """
     where = flag_set("open_and_curent")
     if cutoff is not None:
@@ -87,7 +86,7 @@ def visible_comment_lines(sources: Sources, settings: BoardSettings = DEFAULT_SE
                           ) -> DataFrame:
     """Plain narrative lines (``comm_key = 0``) that no suppression rule hides."""
     plain = sources.comments(where=code_is("comm_key", 0) & has_text("comm"))
-    return plain.filter(is_visible(F.col("comm"), settings.rules))
+    return suppress_lines(plain, "comm", settings.rules)
 
 
 def visible_lines_of(calls: CallSlice, sources: Sources,
@@ -101,7 +100,7 @@ def visible_lines_of(calls: CallSlice, sources: Sources,
     """
     per_event = calls.calls.groupBy("eid").agg(F.count(F.lit(1)).alias("_calls"))
     plain = sources.comments(where=calls.scan_filter(code_is("comm_key", 0) & has_text("comm")))
-    joined = plain.join(maybe_broadcast(per_event, calls.small), "eid")
+    joined = join_comments(per_event, plain, small_calls=calls.small)
     text = F.when(F.col("_calls") > 0, F.col("comm"))
     return joined.filter(is_visible(text, settings.rules)).drop("_calls")
 
@@ -123,14 +122,6 @@ def recent_calls(sources: Sources, as_of: datetime | str,
     return recent_calls_from(open_call_slice(sources, cut, settings), sources)
 
 
-RECENT_CALLS_SQL = f"""
-WITH {CLEAN_CTES}
-SELECT DISTINCT a.eid, a.ag_id, a.tycod, a.sub_tycod, a.ad_ts, a.udts, a.xdts, a.num_1,
-       e.estnum, e.edirpre, e.efeanme, e.efeatyp, e.xstreet1, e.xstreet2, a.esz
-FROM calls_c a JOIN locations_c e ON a.eid = e.eid
-WHERE a.ad_ts > '$cut_8m' AND a.open_and_curent = 'T' AND e.curent = 'T'
-"""
-
 # ------------------------------------------------------------------ narratives
 
 def call_copies(calls: DataFrame) -> DataFrame:
@@ -150,7 +141,7 @@ def narratives_from(calls: CallSlice, sources: Sources,
                     settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
     copies = call_copies(calls.calls)
     heads = event_line_heads(visible_lines_of(calls, sources, settings), settings)
-    texts = repeat_each(F.col("texts"), F.col("copies"))
+    texts = repeat_each(F.col("texts"), F.col("copies"), settings.lines_needed)
     return copies.join(heads, "eid").select(
         *CALL_KEY,
         join_lines(texts, settings.separator, settings.narrative_cap,
@@ -170,17 +161,6 @@ def call_narratives(sources: Sources, as_of: datetime | str,
     return narratives_from(open_call_slice(sources, cut, settings), sources, settings)
 
 
-CALL_NARRATIVES_SQL = f"""
-WITH {CLEAN_CTES},
-lines AS ({VISIBLE_LINES})
-SELECT a.eid, a.num_1, a.ad_ts,
-       substr(string_agg(e.comm, ' ' ORDER BY {NARRATIVE_ORDER}), 1, 4000) AS comments
-FROM calls_c a JOIN lines e ON a.eid = e.eid
-WHERE a.ad_ts > '$cut_8m' AND a.open_and_curent = 'T'
-GROUP BY a.eid, a.num_1, a.ad_ts
-"""
-
-
 def ordered_call_lines(sources: Sources, as_of: datetime | str,
                        settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each recent call's visible lines as an ordered array, nothing cut.
@@ -214,21 +194,6 @@ def narrative_truncations(sources: Sources, as_of: datetime | str,
     return out.filter(F.col("full_chars") > settings.narrative_cap)
 
 
-NARRATIVE_TRUNCATIONS_SQL = f"""
-WITH {CLEAN_CTES},
-lines AS ({VISIBLE_LINES}),
-g AS (
-  SELECT a.eid, a.num_1, a.ad_ts,
-         length(string_agg(e.comm, ' ' ORDER BY {NARRATIVE_ORDER})) AS full_chars,
-         count(*) AS n_lines
-  FROM calls_c a JOIN lines e ON a.eid = e.eid
-  WHERE a.ad_ts > '$cut_8m' AND a.open_and_curent = 'T'
-  GROUP BY a.eid, a.num_1, a.ad_ts)
-SELECT eid, num_1, ad_ts, CAST(full_chars AS BIGINT) AS full_chars,
-       CAST(n_lines AS BIGINT) AS n_lines
-FROM g WHERE full_chars > 4000
-"""
-
 # --------------------------------------------------------------- arrived units
 
 def arrived_units_from(calls: CallSlice, sources: Sources) -> DataFrame:
@@ -244,42 +209,3 @@ def arrived_units(sources: Sources, as_of: datetime | str,
     """Distinct arrived units per open agency call of the last ``count_minutes``."""
     cut = cutoff_stamp(as_of, settings.count_minutes)
     return arrived_units_from(open_call_slice(sources, cut, settings), sources)
-
-
-ARRIVED_UNITS_SQL = f"""
-WITH {CLEAN_CTES}
-SELECT a.eid, a.num_1, a.ag_id, a.ad_ts, count(DISTINCT u.unid) AS unit_count
-FROM calls_c a JOIN unit_history_c u
-  ON a.eid = u.eid AND a.num_1 = u.num_1 AND a.ag_id = u.ag_id
-WHERE a.open_and_curent = 'T' AND a.ad_ts > '$cut_20m' AND u.unit_status = 'AR'
-GROUP BY a.eid, a.num_1, a.ag_id, a.ad_ts
-"""
-
-ORDERED_CALL_LINES_SQL = f"""
-WITH {CLEAN_CTES},
-lines AS ({VISIBLE_LINES})
-SELECT a.eid, a.num_1, a.ad_ts, list(e.comm ORDER BY {NARRATIVE_ORDER}) AS lines
-FROM calls_c a JOIN lines e ON a.eid = e.eid
-WHERE a.ad_ts > '$cut_8m' AND a.open_and_curent = 'T'
-GROUP BY a.eid, a.num_1, a.ad_ts
-"""
-
-STAGING_ROUNDTRIP_SQL = f"""
-WITH {CLEAN_CTES}
-SELECT 'calls' AS stage, (SELECT count(*) FROM (
-  SELECT DISTINCT a.eid, a.ag_id, a.tycod, a.sub_tycod, a.ad_ts, a.udts, a.xdts, a.num_1,
-         e.estnum, e.edirpre, e.efeanme, e.efeatyp, e.xstreet1, e.xstreet2, a.esz
-  FROM calls_c a JOIN locations_c e ON a.eid = e.eid
-  WHERE a.ad_ts > '$cut_8m' AND a.open_and_curent = 'T' AND e.curent = 'T')) AS appended,
-  CAST(0 AS BIGINT) AS after_reset
-UNION ALL
-SELECT 'comments', (SELECT count(*) FROM (
-  SELECT DISTINCT a.eid, a.num_1, a.ad_ts FROM calls_c a JOIN ({VISIBLE_LINES}) e ON a.eid = e.eid
-  WHERE a.ad_ts > '$cut_8m' AND a.open_and_curent = 'T')), CAST(0 AS BIGINT)
-UNION ALL
-SELECT 'unit_counts', (SELECT count(*) FROM (
-  SELECT DISTINCT a.eid, a.num_1, a.ag_id, a.ad_ts FROM calls_c a JOIN unit_history_c u
-    ON a.eid = u.eid AND a.num_1 = u.num_1 AND a.ag_id = u.ag_id
-  WHERE a.open_and_curent = 'T' AND a.ad_ts > '$cut_20m' AND u.unit_status = 'AR')),
-  CAST(0 AS BIGINT)
-"""

@@ -11,8 +11,7 @@ call that closes later, or loses its open flag when closing, stays on the
 board until it expires.  This follows the cycle's definition on purpose.
 
 The 20-minute open-call slice feeds all three extracts; it is cached once
-per cycle and its measured size decides whether the extracts and the merge
-sources are broadcast.  The same measurement bounds the event ids that the
+per cycle and its measured size decides whether the extracts broadcast it.  The same measurement bounds the event ids that the
 location, comment and unit scans need to read.
 """
 
@@ -23,8 +22,9 @@ from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dispatchboard.functions.stamps import cutoff_stamp
+from dispatchboard.functions.stamps import as_datetime, cutoff_stamp
 from dispatchboard.operators.filters import after
 from dispatchboard.operators.merge import (
     drop_closed,
@@ -41,8 +41,9 @@ from dispatchboard.plans.extracts import (
     open_call_slice,
     recent_calls_from,
 )
-from dispatchboard.plans.reference_sql import CLEAN_CTES, NARRATIVE_ORDER, VISIBLE_LINES
+from dispatchboard.plans.reference_sql import CLEAN_CTES
 from dispatchboard.settings import DEFAULT_SETTINGS, BoardSettings
+from dispatchboard.sources.schemas import CALL_KEY
 from dispatchboard.sources.store import BoardStore
 from dispatchboard.sources.tables import Sources
 
@@ -52,9 +53,8 @@ class Extracts:
     """The three sources of a cycle's merges, computed at one ``as_of``."""
 
     calls: DataFrame
-    narratives: DataFrame
-    counts: DataFrame
-    small: bool
+    narratives: DataFrame | None
+    counts: DataFrame | None
     cached: DataFrame | None = None
 
     def release(self) -> None:
@@ -63,8 +63,10 @@ class Extracts:
 
 
 def cycle_extracts(sources: Sources, as_of: datetime | str,
-                   settings: BoardSettings = DEFAULT_SETTINGS, cache: bool = True) -> Extracts:
-    """Compute the call extract, narratives and counts for ``as_of``."""
+                   settings: BoardSettings = DEFAULT_SETTINGS, cache: bool = True,
+                   details: bool = True) -> Extracts:
+    """Compute the call extract for ``as_of``, and unless ``details`` is false the
+    narratives and counts."""
     cut_count = cutoff_stamp(as_of, settings.count_minutes)
     cut_call = cutoff_stamp(as_of, settings.call_minutes)
     wide = open_call_slice(sources, cut_count, settings, small=False).calls
@@ -78,9 +80,8 @@ def cycle_extracts(sources: Sources, as_of: datetime | str,
     slice_call = CallSlice(wide.filter(after("ad_ts", cut_call)), measured.small, events)
     return Extracts(
         calls=recent_calls_from(slice_call, sources),
-        narratives=narratives_from(slice_call, sources, settings),
-        counts=arrived_units_from(slice_count, sources),
-        small=measured.small,
+        narratives=narratives_from(slice_call, sources, settings) if details else None,
+        counts=arrived_units_from(slice_count, sources) if details else None,
         cached=wide if cache else None,
     )
 
@@ -88,9 +89,9 @@ def cycle_extracts(sources: Sources, as_of: datetime | str,
 def apply_extracts(board: DataFrame, ex: Extracts, as_of: datetime | str,
                    settings: BoardSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:
     """Steps 1-5 on ``board``; returns (next board, refused conflicting keys)."""
-    upserted, conflicts = upsert(board, ex.calls, small_source=ex.small)
-    narrated = merge_comments(upserted, ex.narratives, small_source=ex.small)
-    counted = merge_unit_counts(narrated, ex.counts, small_source=ex.small)
+    upserted, conflicts = upsert(board, ex.calls)
+    narrated = merge_comments(upserted, ex.narratives)
+    counted = merge_unit_counts(narrated, ex.counts)
     kept = expire(drop_closed(counted), cutoff_stamp(as_of, settings.retention_minutes))
     return kept, conflicts
 
@@ -107,7 +108,7 @@ def run_refresh(store: BoardStore, sources: Sources, as_of: datetime | str, vers
                 quarantine: str | None = None) -> DataFrame:
     """Run one whole cycle from the store's newest board and commit it.
 
-    Writes conflicting keys to ``quarantine`` (when given), then the next
+    Writes the conflicting keys (below ``quarantine``, when given) and the next
     board as version ``version``, and returns that version read back -- so
     the next cycle starts from files, not from a growing plan.  A cycle that
     fails leaves no complete version behind.
@@ -118,111 +119,17 @@ def run_refresh(store: BoardStore, sources: Sources, as_of: datetime | str, vers
     ex.calls = ex.calls.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         next_board, conflicts = apply_extracts(board, ex, as_of, settings)
-        if quarantine is not None:
-            conflicts.write.mode("append").parquet(f"{quarantine}/version={version}")
-        store.write_board(next_board, version)
+        at = F.lit(str(as_datetime(as_of))).cast("timestamp_ntz")
+        refused = conflicts.select(F.lit(version).cast("bigint").alias("tick_id"), at.alias("as_of"),
+                                   *CALL_KEY, F.col("n_rows").cast("bigint"))
+        store.write_board(next_board, version, refused, quarantine)
     finally:
         ex.calls.unpersist()
         ex.release()
     return store.read_version(version)
 
 
-_BOARD_STEPS_SQL = f"""
-WITH {CLEAN_CTES},
-src AS (
-  SELECT DISTINCT a.eid, a.ag_id, a.tycod, a.sub_tycod, a.ad_ts, a.udts, a.xdts, a.num_1,
-         e.estnum, e.edirpre, e.efeanme, e.efeatyp, e.xstreet1, e.xstreet2, a.esz
-  FROM calls_c a JOIN locations_c e ON a.eid = e.eid
-  WHERE a.ad_ts > '$cut_8m' AND a.open_and_curent = 'T' AND e.curent = 'T'),
-key_rows AS (
-  SELECT eid, num_1, ad_ts, count(*) AS n FROM src
-  WHERE eid IS NOT NULL AND num_1 IS NOT NULL AND ad_ts IS NOT NULL
-  GROUP BY eid, num_1, ad_ts),
-single AS (SELECT s.* FROM src s JOIN key_rows k USING (eid, num_1, ad_ts) WHERE k.n = 1),
-updated AS (
-  SELECT b.eid,
-         CASE WHEN s.eid IS NULL THEN b.ag_id ELSE s.ag_id END AS ag_id,
-         CASE WHEN s.eid IS NULL THEN b.tycod ELSE s.tycod END AS tycod,
-         CASE WHEN s.eid IS NULL THEN b.sub_tycod ELSE s.sub_tycod END AS sub_tycod,
-         b.ad_ts,
-         CASE WHEN s.eid IS NULL THEN b.udts ELSE s.udts END AS udts,
-         CASE WHEN s.eid IS NULL THEN b.xdts ELSE s.xdts END AS xdts,
-         b.num_1,
-         CASE WHEN s.eid IS NULL THEN b.estnum ELSE s.estnum END AS estnum,
-         CASE WHEN s.eid IS NULL THEN b.edirpre ELSE s.edirpre END AS edirpre,
-         CASE WHEN s.eid IS NULL THEN b.efeanme ELSE s.efeanme END AS efeanme,
-         CASE WHEN s.eid IS NULL THEN b.efeatyp ELSE s.efeatyp END AS efeatyp,
-         CASE WHEN s.eid IS NULL THEN b.xstreet1 ELSE s.xstreet1 END AS xstreet1,
-         CASE WHEN s.eid IS NULL THEN b.xstreet2 ELSE s.xstreet2 END AS xstreet2,
-         CASE WHEN s.eid IS NULL THEN b.esz ELSE s.esz END AS esz,
-         b.comments, b.unit_count
-  FROM board_c b LEFT JOIN single s
-    ON b.eid = s.eid AND b.num_1 = s.num_1 AND b.ad_ts = s.ad_ts),
-inserted AS (
-  SELECT s.eid, s.ag_id, s.tycod, s.sub_tycod, s.ad_ts, s.udts, s.xdts, s.num_1, s.estnum,
-         s.edirpre, s.efeanme, s.efeatyp, s.xstreet1, s.xstreet2, s.esz,
-         CAST(NULL AS VARCHAR) AS comments, CAST(NULL AS BIGINT) AS unit_count
-  FROM single s
-  WHERE NOT EXISTS (SELECT 1 FROM board_c b
-                    WHERE b.eid = s.eid AND b.num_1 = s.num_1 AND b.ad_ts = s.ad_ts)
-  UNION ALL
-  SELECT eid, ag_id, tycod, sub_tycod, ad_ts, udts, xdts, num_1, estnum, edirpre, efeanme,
-         efeatyp, xstreet1, xstreet2, esz, CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT)
-  FROM src WHERE eid IS NULL OR num_1 IS NULL OR ad_ts IS NULL),
-step1 AS (SELECT * FROM updated UNION ALL SELECT * FROM inserted),
-lines AS ({VISIBLE_LINES}),
-narr AS (
-  SELECT a.eid, a.num_1, a.ad_ts,
-         substr(string_agg(e.comm, ' ' ORDER BY {NARRATIVE_ORDER}), 1, 4000) AS comments
-  FROM calls_c a JOIN lines e ON a.eid = e.eid
-  WHERE a.ad_ts > '$cut_8m' AND a.open_and_curent = 'T'
-  GROUP BY a.eid, a.num_1, a.ad_ts),
-cnt AS (
-  SELECT a.eid, a.num_1, a.ag_id, a.ad_ts, count(DISTINCT u.unid) AS unit_count
-  FROM calls_c a JOIN unit_history_c u
-    ON a.eid = u.eid AND a.num_1 = u.num_1 AND a.ag_id = u.ag_id
-  WHERE a.open_and_curent = 'T' AND a.ad_ts > '$cut_20m' AND u.unit_status = 'AR'
-  GROUP BY a.eid, a.num_1, a.ag_id, a.ad_ts),
-step2 AS (
-  SELECT b.* REPLACE (CASE WHEN n.eid IS NULL THEN b.comments ELSE n.comments END AS comments)
-  FROM step1 b LEFT JOIN narr n ON b.eid = n.eid AND b.num_1 = n.num_1 AND b.ad_ts = n.ad_ts),
-step3 AS (
-  SELECT b.* REPLACE (CASE WHEN c.eid IS NULL THEN b.unit_count ELSE c.unit_count END
-                      AS unit_count)
-  FROM step2 b LEFT JOIN cnt c
-    ON b.eid = c.eid AND b.num_1 = c.num_1 AND b.ad_ts = c.ad_ts AND b.ag_id = c.ag_id)
-"""
-
-REFRESH_BOARD_SQL = _BOARD_STEPS_SQL + """
-SELECT * FROM step3
-WHERE xdts IS NULL AND (ad_ts IS NULL OR substr(ad_ts, 1, 14) >= '$cut_2h')
-"""
-
-UPSERT_CALLS_SQL = _BOARD_STEPS_SQL + "SELECT * FROM step1"
-
-MERGE_NARRATIVES_SQL = _BOARD_STEPS_SQL.replace("step1 AS (SELECT * FROM updated UNION ALL "
-                                                "SELECT * FROM inserted)",
-                                                "step1 AS (SELECT * FROM board_c)") + \
-    "SELECT * FROM step2"
-
-MERGE_UNIT_COUNTS_SQL = _BOARD_STEPS_SQL.replace(
-    "step1 AS (SELECT * FROM updated UNION ALL SELECT * FROM inserted)",
-    "step1 AS (SELECT * FROM board_c)").replace(
-    "FROM step2 b LEFT JOIN cnt c", "FROM step1 b LEFT JOIN cnt c") + "SELECT * FROM step3"
-
 DROP_CLOSED_SQL = f"WITH {CLEAN_CTES}\nSELECT * FROM board_c WHERE xdts IS NULL"
 
 EXPIRE_BOARD_SQL = (f"WITH {CLEAN_CTES}\nSELECT * FROM board_c "
                     "WHERE ad_ts IS NULL OR substr(ad_ts, 1, 14) >= '$cut_2h'")
-
-MISSED_CLOSURES_SQL = _BOARD_STEPS_SQL + """,
-next_board AS (
-  SELECT * FROM step3
-  WHERE xdts IS NULL AND (ad_ts IS NULL OR substr(ad_ts, 1, 14) >= '$cut_2h'))
-SELECT k.eid, k.num_1, k.ad_ts, min(c.xdts) AS closed_at
-FROM (SELECT DISTINCT eid, num_1, ad_ts FROM next_board
-      WHERE eid IS NOT NULL AND num_1 IS NOT NULL AND ad_ts IS NOT NULL) k
-JOIN calls_c c ON c.eid = k.eid AND c.num_1 = k.num_1 AND c.ad_ts = k.ad_ts
-WHERE c.xdts IS NOT NULL AND substr(c.xdts, 1, 14) <= '$as_of_stamp'
-GROUP BY k.eid, k.num_1, k.ad_ts
-"""

@@ -16,14 +16,14 @@ ticks, and expires after a prefix.  Hence, over ticks 1..m:
 
 So each board row becomes a *span* of ticks with fixed values, and per-tick
 versions, the final board, change counts and call lifecycles are all read
-off the spans with a few joins and aggregations.  When the clock is not
-monotonic the prefix argument fails, and :func:`replay_sequential` runs the
-cycle tick by tick instead.
+off the spans with a few joins and aggregations.  Where the clock steps back
+the prefix argument would fail, so a run is split there into blocks, and each
+block starts from the board that the one before it left.
 
 Tick positions ``j`` count from 1 within the replayed run; position 0 is the
-starting board.  The clock table is small by definition (one row per refresh
-of a day), so the run's cutoffs are taken to the driver and applied as
-literal arrays: no join against the clock is needed.
+starting board.  The clock has one small row per refresh, so it is taken to the
+driver, and the cutoffs of a block are applied as literal arrays: no join
+against the clock is needed.
 """
 
 from __future__ import annotations
@@ -38,18 +38,15 @@ from pyspark.sql import functions as F
 
 from dispatchboard.functions.stamps import cutoff_stamp, stamp_prefix
 from dispatchboard.operators.merge import split_conflicts, update_matched
+from dispatchboard.plans.extracts import open_call_slice, recent_calls_from
 from dispatchboard.plans.refresh import cycle_extracts, run_refresh
-from dispatchboard.session import new_run_folder
+from dispatchboard.session import new_run_folder, remove_own_folder
 from dispatchboard.settings import DEFAULT_SETTINGS, BoardSettings
-from dispatchboard.sources.schemas import BOARD, BOARD_COLUMNS, CALL_KEY, UPSERT_COLUMNS
+from dispatchboard.sources.schemas import BOARD, BOARD_COLUMNS, CALL_KEY, CONFLICTS, UPSERT_COLUMNS
 from dispatchboard.sources.store import BoardStore
 from dispatchboard.sources.tables import Sources
 
-MAX_TICKS = 100_000
-
-
-class ClockNotMonotonic(ValueError):
-    """Tick times decrease along tick ids; spans do not apply."""
+BLOCK_TICKS = 5_000  # longer runs are replayed in several blocks
 
 
 @dataclass(frozen=True)
@@ -66,9 +63,7 @@ class Schedule:
             sel = sel.filter(F.col("tick_id") >= first)
         if last is not None:
             sel = sel.filter(F.col("tick_id") <= last)
-        rows = sel.select("tick_id", "as_of").orderBy("tick_id").limit(MAX_TICKS + 1).collect()
-        if len(rows) > MAX_TICKS:
-            raise ValueError(f"a replay run holds at most {MAX_TICKS} ticks")
+        rows = sel.select("tick_id", "as_of").orderBy("tick_id").collect()
         return cls(tuple((int(r.tick_id), r.as_of) for r in rows))
 
     @property
@@ -80,9 +75,14 @@ class Schedule:
         """Tick ids by position (1-based) as one array expression."""
         return _literal_array([tid for tid, _ in self.ticks], "bigint")
 
-    def monotonic(self) -> bool:
-        times = [t for _, t in self.ticks]
-        return all(a <= b for a, b in zip(times, times[1:]))
+    def blocks(self, most: int = BLOCK_TICKS) -> list["Schedule"]:
+        """Consecutive ticks, at most ``most`` each, whose times never decrease."""
+        found: list[list[tuple[int, datetime]]] = []
+        for tick in self.ticks:
+            if not found or tick[1] < found[-1][-1][1] or len(found[-1]) == most:
+                found.append([])
+            found[-1].append(tick)
+        return [Schedule(tuple(block)) for block in found]
 
     def cuts(self, minutes: int) -> list[str]:
         return [cutoff_stamp(t, minutes) for _, t in self.ticks]
@@ -118,14 +118,16 @@ def _tick_id(schedule: Schedule, j: Column) -> Column:
 
 
 class Replay:
-    """Spans of board rows over a run of ticks (see module docs)."""
+    """Spans of board rows over one block of ticks (see module docs).
+
+    Without ``details`` the rows keep the texts and counts they had, which saves
+    reading comments and unit history where only the comings and goings matter.
+    """
 
     def __init__(self, board: DataFrame, sources: Sources, schedule: Schedule,
-                 settings: BoardSettings = DEFAULT_SETTINGS, work: str | None = None):
-        if schedule.m == 0:
-            raise ValueError("empty schedule")
-        if not schedule.monotonic():
-            raise ClockNotMonotonic("tick times must not decrease along tick ids")
+                 settings: BoardSettings = DEFAULT_SETTINGS, details: bool = True):
+        if len(schedule.blocks(schedule.m + 1)) != 1:
+            raise ValueError("a block has ticks, and their times do not decrease")
         self.schedule = schedule
         self.settings = settings
         self.m = schedule.m
@@ -135,9 +137,7 @@ class Replay:
         # the extract is taken.
         cut8 = _literal_array(schedule.cuts(settings.call_minutes), "string")
         cut2h = _literal_array(schedule.cuts(settings.retention_minutes), "string")
-        self.extracts = cycle_extracts(sources, first_as_of, settings)
-        ex = self.extracts
-        small = ex.small
+        ex = cycle_extracts(sources, first_as_of, settings, details=details)
 
         def recent8(c: str = "ad_ts") -> Column:
             return _count_below(cut8, F.col(c))
@@ -147,20 +147,24 @@ class Replay:
             return F.when(F.col(c).isNull(), F.lit(self.m)).otherwise(
                 _count_below(cut2h, stamp_prefix(F.col(c)), inclusive=True))
 
-        single, null_key, conflicts = split_conflicts(ex.calls)
+        single, null_key, _ = split_conflicts(ex.calls)
         # pieces read by several branches below are computed once
-        self._cached = [df.persist(StorageLevel.MEMORY_AND_DISK)
-                        for df in (single, null_key, conflicts, ex.narratives, ex.counts)]
-        single, null_key, conflicts, ex.narratives, ex.counts = self._cached
-        self.conflict_keys = conflicts.withColumn("last8", recent8())
+        cached = [df.persist(StorageLevel.MEMORY_AND_DISK)
+                  for df in (single, null_key, ex.narratives, ex.counts) if df is not None]
+
+        def with_details(df: DataFrame) -> DataFrame:
+            if not details:
+                return df
+            narrated = update_matched(df, ex.narratives, CALL_KEY, ["comments"])
+            return update_matched(narrated, ex.counts, (*CALL_KEY, "ag_id"), ["unit_count"])
 
         # starting rows: steps 1-3 land at tick 1
         had = (board.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in CALL_KEY]))
                .groupBy(*CALL_KEY).agg(F.count(F.lit(1)).alias("had")))
         marked = single.withColumn("_upd", F.lit(True))
         upd = update_matched(board.withColumn("_upd", F.lit(False)), marked, CALL_KEY,
-                             [*UPSERT_COLUMNS, "_upd"], small_source=small)
-        a_rows = self._merge_rest(upd, small)
+                             [*UPSERT_COLUMNS, "_upd"])
+        a_rows = with_details(upd)
         closed = F.col("xdts").isNotNull()
         start = a_rows.select(
             *BOARD_COLUMNS, F.lit("start").alias("kind"), F.lit(0).alias("first_j"),
@@ -170,7 +174,7 @@ class Replay:
 
         # extract rows whose key is not on the starting board: inserted at tick 1
         fresh_rows = single.join(had, list(CALL_KEY), "left_anti")
-        b_rows = self._merge_rest(self._as_board(fresh_rows), small)
+        b_rows = with_details(self._as_board(fresh_rows))
         fresh = b_rows.select(
             *BOARD_COLUMNS, F.lit("fresh").alias("kind"), F.lit(1).alias("first_j"),
             alive().alias("last_j"), F.col("xdts").isNotNull().alias("closed"),
@@ -192,10 +196,15 @@ class Replay:
         # One table of spans, written once to the shared folder: everything
         # below reads it, and its lineage ends there.
         spark = board.sparkSession
-        work = work or new_run_folder(spark, "replay")
-        (start.unionByName(fresh).unionByName(known).unionByName(copies)
-         .write.parquet(f"{work}/spans"))
-        self.table = spark.read.parquet(f"{work}/spans")
+        self.folder = new_run_folder(spark, "replay")
+        try:
+            (start.unionByName(fresh).unionByName(known).unionByName(copies)
+             .write.parquet(self.folder))
+        finally:
+            for df in cached:
+                df.unpersist()
+            ex.release()
+        self.table = spark.read.parquet(self.folder)
         self.start_spans = self.table.filter(F.col("kind") == "start")
         self.fresh_spans = self.table.filter(F.col("kind") == "fresh")
         self.closed_known = self.table.filter(F.col("kind") == "known")
@@ -210,11 +219,6 @@ class Replay:
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in BOARD.fields]
         return df.select(*cols, *[c for c in df.columns if c.startswith("_")])
 
-    def _merge_rest(self, df: DataFrame, small: bool) -> DataFrame:
-        ex = self.extracts
-        narrated = update_matched(df, ex.narratives, CALL_KEY, ["comments"], small)
-        return update_matched(narrated, ex.counts, (*CALL_KEY, "ag_id"), ["unit_count"], small)
-
     # -- spans ----------------------------------------------------------------
     def spans(self) -> DataFrame:
         """Board rows with the positions ``first_j..last_j`` they are on the
@@ -246,13 +250,6 @@ class Replay:
                 .withColumn("j", F.explode(F.sequence(lo, F.col("last_j"))))
                 .select(*BOARD_COLUMNS, _tick_id(self.schedule, F.col("j")).alias("version")))
 
-    def conflicts(self) -> DataFrame:
-        """Per tick, the call keys the upsert refused and their extract rows."""
-        recent = self.conflict_keys.filter(F.col("last8") >= 1)
-        return (recent.withColumn("j", F.explode(F.sequence(F.lit(1), F.col("last8"))))
-                .join(self.schedule.frame(self.spark), "j")
-                .select("tick_id", "as_of", *CALL_KEY, F.col("n_rows").cast("bigint")))
-
     # -- change feed ----------------------------------------------------------
     def _events(self) -> DataFrame:
         """Range events (lo, hi, inserted, updated, closed, expired): the
@@ -291,8 +288,7 @@ class Replay:
             F.explode(F.filter(F.array(*events), lambda e: e.isNotNull())).alias("e"))
         return exploded.select("e.*").filter(F.col("hi") >= F.col("lo"))
 
-    def change_feed(self, start_rows: int | None = None, board: DataFrame | None = None
-                    ) -> DataFrame:
+    def change_feed(self) -> DataFrame:
         """Per tick: rows before, inserted, updated, closed, expired, rows after."""
         names = ["inserted", "updated", "closed", "expired"]
         events = self._events()
@@ -304,8 +300,7 @@ class Replay:
         upto = Window.orderBy("j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         for c in names:
             frame = frame.withColumn(c, F.sum(c).over(upto))
-        if start_rows is None:
-            start_rows = board.count() if board is not None else self.start_spans.count()
+        start_rows = self.start_spans.count()
         net = F.sum(F.col("inserted") - F.col("closed") - F.col("expired")).over(upto)
         out = frame.withColumn("rows_after", F.lit(start_rows) + net)
         return out.select(
@@ -317,10 +312,13 @@ class Replay:
             F.col("rows_after").cast("bigint"))
 
     # -- lifecycle ------------------------------------------------------------
-    def lifecycle(self, first_label: int | None = None) -> DataFrame:
-        """Per call key with no NULL part: first and last tick on the board,
-        ticks on it and why it left."""
-        base = (self.schedule.ticks[0][0] - 1) if first_label is None else first_label
+    def stays(self, before: int, new: bool) -> DataFrame:
+        """Per call key with no NULL part: first and last tick on the board, ticks
+        on it, and whether it then left closed.
+
+        ``before`` is the id of the tick that left the starting board.  That tick
+        counts only if ``new``; otherwise the block before has counted it.
+        """
         keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in CALL_KEY])
         start = self.start_spans.filter(keyed).select(*CALL_KEY, "first_j", "last_j", "closed")
         fresh = (self.fresh_spans.filter(keyed & ~F.col("closed"))
@@ -331,22 +329,84 @@ class Replay:
             F.collect_set(F.when(F.col("closed"), F.col("last_j"))).alias("closed_at"))
 
         def label(j: Column) -> Column:
-            return F.when(j == 0, F.lit(base).cast("bigint")).otherwise(
+            return F.when(j == 0, F.lit(before).cast("bigint")).otherwise(
                 _tick_id(self.schedule, j))
 
-        exit_ = (F.when(F.col("last_j") == self.m, F.lit("on_board"))
-                 .when(F.array_contains("closed_at", F.col("last_j")), F.lit("closed"))
-                 .otherwise(F.lit("expired")))
+        counted = F.greatest(F.col("first_j"), F.lit(0 if new else 1))
         return per_key.select(
             *CALL_KEY, label(F.col("first_j")).alias("first_tick"),
             label(F.col("last_j")).alias("last_tick"),
-            (F.col("last_j") - F.col("first_j") + 1).cast("bigint").alias("ticks_on"),
-            exit_.alias("exit"))
+            (F.col("last_j") - counted + 1).cast("bigint").alias("ticks_on"),
+            F.array_contains("closed_at", F.col("last_j")).alias("closed"))
+
+    def discard(self) -> None:
+        """Remove the span table; nothing can be read from this replay afterwards."""
+        remove_own_folder(self.spark, self.folder)
+
 
-    def release(self) -> None:
-        for df in self._cached:
-            df.unpersist()
-        self.extracts.release()
+def replay_blocks(board: DataFrame, sources: Sources, schedule: Schedule,
+                  settings: BoardSettings = DEFAULT_SETTINGS, details: bool = True) -> list[Replay]:
+    """A run of any length under any clock, as one replay for each of its blocks."""
+    found: list[Replay] = []
+    for block in schedule.blocks():
+        found.append(Replay(found[-1].final_board() if found else board, sources, block, settings,
+                            details))
+    return found
+
+
+def board_versions(board: DataFrame, sources: Sources, schedule: Schedule) -> DataFrame:
+    """Every tick's board, tagged with its tick id in ``version``."""
+    parts = [replay.versions() for replay in replay_blocks(board, sources, schedule)]
+    none = board.limit(0).select(*BOARD_COLUMNS, F.lit(0).cast("bigint").alias("version"))
+    return reduce(DataFrame.unionByName, parts) if parts else none
+
+
+def change_feed(board: DataFrame, sources: Sources, schedule: Schedule) -> DataFrame:
+    """Per tick: rows before, inserted, updated, closed, expired, rows after."""
+    parts = [replay.change_feed() for replay in replay_blocks(board, sources, schedule, details=False)]
+    none = ("tick_id bigint, as_of timestamp_ntz, rows_before bigint, inserted bigint, "
+            "updated_calls bigint, closed bigint, expired bigint, rows_after bigint")
+    return reduce(DataFrame.unionByName, parts) if parts else board.sparkSession.createDataFrame([], none)
+
+
+def lifecycles(board: DataFrame, sources: Sources, schedule: Schedule) -> DataFrame:
+    """Per call key with no NULL part: when it was on the board and why it left.
+
+    Tick 0 stands for the starting board.
+    """
+    zero = F.lit(0).cast("bigint")
+    stays = [board.select(*CALL_KEY).dropna().distinct().select(
+        *CALL_KEY, zero.alias("first_tick"), zero.alias("last_tick"),
+        F.lit(1).cast("bigint").alias("ticks_on"), F.lit(False).alias("closed"), F.lit(0).alias("block"))]
+    last = 0
+    for number, replay in enumerate(replay_blocks(board, sources, schedule, details=False)):
+        stays = stays if number else []
+        stays.append(replay.stays(last, new=not number).withColumn("block", F.lit(number)))
+        last = replay.schedule.ticks[-1][0]
+    newest = F.struct("last_tick", "block")  # a later block knows how a stay of the one before ended
+    whole = reduce(DataFrame.unionByName, stays).groupBy(*CALL_KEY).agg(
+        F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick"),
+        F.sum("ticks_on").alias("ticks_on"), F.max_by("closed", newest).alias("closed"))
+    left = F.when(F.col("closed"), F.lit("closed")).otherwise(F.lit("expired"))
+    return whole.select(*CALL_KEY, "first_tick", "last_tick", "ticks_on",
+                        F.when(F.col("last_tick") == last, F.lit("on_board")).otherwise(left).alias("exit"))
+
+
+def refused_keys(spark: SparkSession, sources: Sources, schedule: Schedule,
+                 settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per tick, the call keys its upsert refuses and their different rows.
+
+    They follow from the calls and addresses alone, whatever the board holds.
+    """
+    if not schedule.m:
+        return spark.createDataFrame([], CONFLICTS)
+    cuts = schedule.cuts(settings.call_minutes)
+    calls = recent_calls_from(open_call_slice(sources, min(cuts), settings), sources)
+    recent = F.transform(_literal_array(cuts, "string"),
+                         lambda cut, at: F.when(F.col("ad_ts") > cut, at + 1))
+    keys = split_conflicts(calls)[2].withColumn("j", F.explode(F.array_compact(recent)))
+    return keys.join(schedule.frame(spark), "j").select(
+        "tick_id", "as_of", *CALL_KEY, F.col("n_rows").cast("bigint"))
 
 
 def replay_sequential(store: BoardStore, sources: Sources, schedule: Schedule,
@@ -360,31 +420,21 @@ def replay_sequential(store: BoardStore, sources: Sources, schedule: Schedule,
 
 
 def advance(store: BoardStore, sources: Sources, ticks: DataFrame,
-            settings: BoardSettings = DEFAULT_SETTINGS,
-            quarantine: str | None = None) -> int | None:
+            settings: BoardSettings = DEFAULT_SETTINGS, quarantine: str | None = None,
+            commit_ticks: int = BLOCK_TICKS) -> int | None:
     """Bring the store up to the newest tick in ``ticks``.
 
     Ticks at or below the newest complete version are skipped, so replaying
-    the same ticks writes nothing twice.  The remaining ticks are replayed
-    from the newest board as one set-based job that writes one version per
-    tick (or tick by tick when the clock is not monotonic).  Returns the
-    newest complete version.
+    the same ticks writes nothing twice.  The remaining ticks are replayed from
+    the newest board, at most ``commit_ticks`` at a time, and each such block is
+    committed, one version per tick, before the next begins.  Returns the newest
+    complete version.
     """
     latest = store.latest_version()
     schedule = Schedule.from_ticks(ticks, first=None if latest is None else latest + 1)
-    if schedule.m == 0:
-        return latest
-    if not schedule.monotonic():
-        replay_sequential(store, sources, schedule, settings, quarantine)
-        return store.latest_version()
-    replay = Replay(store.read_latest(), sources, schedule, settings)
-    try:
-        first, last = schedule.ticks[0][0], schedule.ticks[-1][0]
-        if quarantine is not None:
-            replay.conflicts().write.mode("append").parquet(
-                f"{quarantine}/ticks-{first:06d}-{last:06d}")
-        store.write(replay.version_ranges(), first, last)
-    finally:
-        replay.release()
+    for block in schedule.blocks(commit_ticks):
+        refused = None if quarantine is None else refused_keys(store.spark, sources, block, settings)
+        replay = Replay(store.read_latest(), sources, block, settings)
+        store.write(replay.version_ranges(), block.ticks[0][0], block.ticks[-1][0], refused, quarantine)
+        replay.discard()
     return store.latest_version()
-

@@ -48,6 +48,10 @@ BOARD = _schema(
 
 TICKS = _schema(("tick_id", LongType()), ("as_of", TimestampNTZType()))
 
+# Call keys that a tick's upsert refused, with their number of different rows.
+CONFLICTS = _schema(("tick_id", LongType()), ("as_of", TimestampNTZType()), ("eid", LongType()),
+                    ("num_1", StringType()), ("ad_ts", StringType()), ("n_rows", LongType()))
+
 # Column groups of the board.
 CALL_KEY = ("eid", "num_1", "ad_ts")
 BOARD_COLUMNS = tuple(f.name for f in BOARD.fields)

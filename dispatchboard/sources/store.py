@@ -14,7 +14,9 @@ repeatedly).  A segment counts only once its ``_SUCCESS`` marker exists,
 which the job commit writes after every file is in place; a segment left
 without one (a crash during the write) is never read and never removed.
 The board being read is never overwritten, so a failed cycle leaves the
-previous version readable.
+previous version readable.  Keys that a cycle refused lie in a quarantine folder
+under the name of its segment, and count only if the segment does: a cycle that
+is tried again reports them once.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dispatchboard.sources.schemas import BOARD, BOARD_COLUMNS
+from dispatchboard.session import remove_own_folder
+from dispatchboard.sources.schemas import BOARD, BOARD_COLUMNS, CONFLICTS
 
 _MARKER = "_SUCCESS"
 
@@ -48,6 +51,7 @@ class BoardStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self._written: list[Segment] = []
 
     # -- file system ---------------------------------------------------------
     def _fs(self):
@@ -76,6 +80,13 @@ class BoardStore:
         segs = self.segments()
         return max(s.last for s in segs) if segs else None
 
+    def newest(self) -> tuple[str, int]:
+        """Folder and number of the newest complete version."""
+        if not (found := self.segments()):
+            raise KeyError("store holds no complete version")
+        segment = max(found, key=lambda s: s.last)
+        return segment.path, segment.last
+
     def _read_segment(self, seg: Segment) -> DataFrame:
         return self.spark.read.schema(SEGMENT).parquet(seg.path)
 
@@ -97,20 +108,47 @@ class BoardStore:
             return self.base
         return self.read_version(latest)
 
+    def read_refused(self, quarantine: str) -> DataFrame:
+        """Refused keys of all complete versions, with the tick that refused them."""
+        root, fs = self._fs()
+        folders = [f"{quarantine}/{s.path.rpartition('/')[2]}" for s in self.segments()]
+        held = [f for f in folders if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f))]
+        if not held:
+            return self.spark.createDataFrame([], CONFLICTS)
+        return self.spark.read.schema(CONFLICTS).parquet(*held)
+
     # -- writing -------------------------------------------------------------
-    def write(self, rows: DataFrame, first: int, last: int) -> Segment:
+    def write(self, rows: DataFrame, first: int, last: int, refused: DataFrame | None = None,
+              quarantine: str | None = None) -> Segment:
         """Write versions ``first..last`` as one segment in one job.
 
         ``rows`` holds the board columns plus ``from_version`` and
-        ``to_version``; returns the segment once committed.
+        ``to_version``; ``refused`` goes to ``quarantine`` first, when given.
+        Returns the segment once committed.
         """
-        path = f"{self.root}/seg-{first:06d}-{last:06d}-{uuid.uuid4().hex[:10]}"
+        name = f"seg-{first:06d}-{last:06d}-{uuid.uuid4().hex[:10]}"
+        if refused is not None and quarantine is not None:
+            refused.write.parquet(f"{quarantine}/{name}")
+        path = f"{self.root}/{name}"
         rows.select(*[F.col(f.name).cast(f.dataType) for f in SEGMENT.fields]) \
             .write.mode("errorifexists").parquet(path)
-        return Segment(first, last, path)
+        self._written.append(Segment(first, last, path))
+        return self._written[-1]
 
-    def write_board(self, board: DataFrame, version: int) -> Segment:
+    def write_board(self, board: DataFrame, version: int, refused: DataFrame | None = None,
+                    quarantine: str | None = None) -> Segment:
         """Write one board as version ``version``."""
         v = F.lit(version).cast("bigint")
         return self.write(board.select(*BOARD_COLUMNS, v.alias("from_version"),
-                                       v.alias("to_version")), version, version)
+                                       v.alias("to_version")), version, version, refused, quarantine)
+
+    def prune(self, oldest: int) -> None:
+        """Remove the segments this store wrote that hold no version from ``oldest`` on.
+
+        The newest version always stays, and so does all that others wrote.
+        """
+        newest = self.latest_version()
+        old = [s for s in self._written if s.last < min(oldest, newest)] if self._written else []
+        for segment in old:
+            remove_own_folder(self.spark, segment.path)
+            self._written.remove(segment)

@@ -2,7 +2,9 @@
 
 The source system stores NULL text as ``''``, so every string column reads
 ``''`` as NULL; nothing is trimmed or case-folded.  A column missing from the
-input, or of another type, fails the read instead of being filled in.
+input, or of another type, fails the read instead of being filled in.  Every
+file is held to that on its own.  A table is opened when it is first needed and
+again for each later use, so files added meanwhile are seen.
 
 Filters on the raw columns can be passed as ``where``: they are applied
 before the ``''`` conversion so that Parquet and JDBC scans can push them
@@ -13,7 +15,11 @@ comparisons with a non-empty literal such as ``ad_ts > '2026...'`` or
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +68,29 @@ def clean(raw: DataFrame, schema: StructType, where: Column | None = None,
     return empty_as_null(raw, schema)
 
 
+def open_table(spark: SparkSession, path: str, schema: StructType,
+               checked: set[str] | None = None) -> DataFrame:
+    """The Parquet files at ``path`` as they stand now, read with ``schema``.
+
+    The footer of each file not yet in ``checked`` is read, several at a time.
+    """
+    checked = set() if checked is None else checked
+    table = spark.read.schema(schema).parquet(path)
+    new = [f for f in table.inputFiles() if f not in checked]
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(unquote(file)), schema, file)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, new))
+    checked.update(new)
+    return table
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType,
                where: Column | None = None, name: str | None = None) -> DataFrame:
     """Scan one Parquet table with its declared schema (see module docs)."""
-    return clean(spark.read.parquet(path), schema, where, name or path)
+    return clean(open_table(spark, path, schema), schema, where, name or path)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -76,18 +101,20 @@ def table_path(folder: str, name: str) -> str:
 class Sources:
     """The four raw source tables of a refresh.
 
-    Each accessor returns the cleaned table; ``where`` filters the raw rows
-    before cleaning so that scans can push it down.
+    Each is a DataFrame or a function that opens it.  The accessors return the
+    cleaned table; ``where`` filters the raw rows before cleaning so that scans
+    can push it down.
     """
 
-    raw_calls: DataFrame
-    raw_locations: DataFrame
-    raw_comments: DataFrame
-    raw_unit_history: DataFrame
+    raw_calls: DataFrame | Callable[[], DataFrame]
+    raw_locations: DataFrame | Callable[[], DataFrame]
+    raw_comments: DataFrame | Callable[[], DataFrame]
+    raw_unit_history: DataFrame | Callable[[], DataFrame]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        return cls(*(spark.read.parquet(table_path(folder, n)) for n in SOURCE_SCHEMAS))
+        return cls(*(partial(open_table, spark, table_path(folder, name), schema, set())
+                     for name, schema in SOURCE_SCHEMAS.items()))
 
     @classmethod
     def from_jdbc(cls, spark: SparkSession, url: str, properties: dict[str, str],
@@ -102,18 +129,21 @@ class Sources:
         return cls(*(read_jdbc(spark, url, names[n], properties, eid_bounds, num_partitions)
                      for n in SOURCE_SCHEMAS))
 
+    def _read(self, name: str, where: Column | None) -> DataFrame:
+        raw = getattr(self, f"raw_{name}")
+        return clean(raw() if callable(raw) else raw, SOURCE_SCHEMAS[name], where, name)
+
     def calls(self, where: Column | None = None) -> DataFrame:
-        return clean(self.raw_calls, SOURCE_SCHEMAS["calls"], where, "calls")
+        return self._read("calls", where)
 
     def locations(self, where: Column | None = None) -> DataFrame:
-        return clean(self.raw_locations, SOURCE_SCHEMAS["locations"], where, "locations")
+        return self._read("locations", where)
 
     def comments(self, where: Column | None = None) -> DataFrame:
-        return clean(self.raw_comments, SOURCE_SCHEMAS["comments"], where, "comments")
+        return self._read("comments", where)
 
     def unit_history(self, where: Column | None = None) -> DataFrame:
-        return clean(self.raw_unit_history, SOURCE_SCHEMAS["unit_history"], where,
-                     "unit_history")
+        return self._read("unit_history", where)
 
 
 def read_board(spark: SparkSession, path: str) -> DataFrame:

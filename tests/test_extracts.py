@@ -1,34 +1,40 @@
-"""The three cycle extracts agree with their DuckDB reference queries."""
+"""The extracts and the refresh agree with the plain-Python cycle."""
 
-import pytest
-
-from dispatchboard.plans import extracts
-from dispatchboard.plans.reference_sql import render
-from dispatchboard.sources.tables import Sources
-from tests.helpers import assert_same, duck
+import os
 
-AS_OFS = ["2026-02-03 06:06:00", "2026-02-03 10:00:00"]
+import pytest
 
+from dispatchboard import jobs
+from dispatchboard.plans import extracts, refresh
+from dispatchboard.settings import BoardSettings
+from dispatchboard.sources.tables import Sources, read_board, table_path
+from tests.helpers import rows_of_spark
+from tests.model import BOARD, Cycle, as_rows
 
-@pytest.mark.parametrize("as_of", AS_OFS)
-def test_recent_calls(spark, sf001, as_of):
-    df = extracts.recent_calls(Sources.from_folder(spark, sf001), as_of)
-    assert_same(df, duck(sf001), render(extracts.RECENT_CALLS_SQL, as_of))
+NAMES = ["recent_calls", "call_narratives", "arrived_units", "refresh_board"]
 
 
-@pytest.mark.parametrize("as_of", AS_OFS)
-def test_call_narratives(spark, sf001, as_of):
-    df = extracts.call_narratives(Sources.from_folder(spark, sf001), as_of)
-    assert_same(df, duck(sf001), render(extracts.CALL_NARRATIVES_SQL, as_of))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("as_of", ["2026-02-03 06:06:00", "2026-02-03 10:00:00"])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_equals_the_plain_cycle(spark, data_dir, folder, name, as_of):
+    folder = os.path.join(data_dir, folder)
+    got = getattr(jobs, name)(spark, folder, as_of)
+    got = got.select(*BOARD) if name == "refresh_board" else got
+    assert rows_of_spark(got) == as_rows(getattr(Cycle(folder, as_of), name)())
 
 
-@pytest.mark.parametrize("as_of", AS_OFS)
-def test_arrived_units(spark, sf001, as_of):
-    df = extracts.arrived_units(Sources.from_folder(spark, sf001), as_of)
-    assert_same(df, duck(sf001), render(extracts.ARRIVED_UNITS_SQL, as_of))
+def test_results_do_not_depend_on_the_broadcast_bound(spark, sf0001):
+    as_of, none = "2026-02-03 10:00:00", BoardSettings(broadcast_max_rows=0)
+    sources, cycle = Sources.from_folder(spark, sf0001), Cycle(sf0001, as_of)
+    for name in NAMES[:3]:
+        assert rows_of_spark(getattr(extracts, name)(sources, as_of, none)) == as_rows(getattr(cycle, name)())
+    board, _ = refresh.refresh_board(read_board(spark, table_path(sf0001, "board")), sources, as_of, none)
+    assert rows_of_spark(board.select(*BOARD)) == cycle.refresh_board()
 
 
-def test_narrative_truncations(spark, sf001):
-    as_of = "2026-02-03 10:00:00"
-    df = extracts.narrative_truncations(Sources.from_folder(spark, sf001), as_of)
-    assert_same(df, duck(sf001), render(extracts.NARRATIVE_TRUNCATIONS_SQL, as_of))
+def test_truncated_narratives_are_those_that_fill_the_cap(spark, sf001):
+    full = {tuple(r)[:3] for r in jobs.narrative_truncations(spark, sf001).collect()}
+    cut = {tuple(r)[:3] for r in jobs.call_narratives(spark, sf001).collect() if len(r.comments) == 4000}
+    lines = {tuple(r)[:3]: r.lines for r in jobs.ordered_call_lines(spark, sf001).collect()}
+    assert full <= cut and full == {key for key, texts in lines.items() if len(" ".join(texts)) > 4000}

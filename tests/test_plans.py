@@ -7,8 +7,9 @@ from contextlib import redirect_stdout
 import pytest
 
 from dispatchboard import jobs
+from dispatchboard.operators.merge import merge_comments
 from dispatchboard.operators.sizing import measure
-from dispatchboard.plans import extracts
+from dispatchboard.plans import extracts, replay
 from dispatchboard.settings import BoardSettings
 from dispatchboard.sources.schemas import CALLS, COMMENTS, LOCATIONS, UNIT_HISTORY
 from dispatchboard.sources.tables import Sources
@@ -121,3 +122,16 @@ def test_event_range_keeps_every_match(spark):
                     spark.createDataFrame(units, UNIT_HISTORY))
     assert extracts.call_narratives(empty, at).count() == 0
     assert extracts.arrived_units(empty, at).count() == 0
+
+
+def test_change_feed_and_conflicts_read_no_comments(spark, sf0001):
+    board, sources, schedule = jobs._run(spark, sf0001, 1, 2)
+    unread = Sources(sources.raw_calls, sources.raw_locations, None, None)
+    assert replay.change_feed(board, unread, schedule).count() == 2
+    assert replay.refused_keys(spark, unread, schedule).columns[0] == "tick_id"
+
+
+def test_narratives_are_broadcast_only_by_their_size(spark, sf0001):
+    board, sources, _ = jobs._run(spark, sf0001, 1, 2)
+    merged = merge_comments(board, extracts.call_narratives(sources, jobs.DEFAULT_AS_OF))
+    assert "ResolvedHint" not in merged._jdf.queryExecution().analyzed().toString().split("Aggregate")[0]

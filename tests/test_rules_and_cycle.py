@@ -9,7 +9,6 @@ from dispatchboard.functions.rules import is_visible, matching_rules
 from dispatchboard.functions.stamps import cutoff_stamp
 from dispatchboard.plans.refresh import refresh_board
 from dispatchboard.plans.replay import Replay, Schedule
-from dispatchboard.session import new_run_folder
 from dispatchboard.sources.schemas import BOARD, CALLS, COMMENTS, LOCATIONS, UNIT_HISTORY
 from dispatchboard.sources.tables import SchemaMismatch, Sources, clean
 
@@ -140,12 +139,8 @@ def test_golden_cycle(spark):
 def test_golden_cycle_as_one_tick_replay(spark):
     sources, board = _golden(spark)
     ticks = spark.createDataFrame([(1, AS_OF)], "tick_id bigint, as_of timestamp_ntz")
-    replay = Replay(board, sources, Schedule.from_ticks(ticks),
-                    work=new_run_folder(spark, "test-golden"))
-    try:
-        assert {tuple(r) for r in replay.final_board().select(*SHOWN).collect()} == EXPECTED
-    finally:
-        replay.release()
+    replay = Replay(board, sources, Schedule.from_ticks(ticks))
+    assert {tuple(r) for r in replay.final_board().select(*SHOWN).collect()} == EXPECTED
 
 
 def test_conflicting_addresses_are_refused(spark):

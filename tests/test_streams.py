@@ -1,14 +1,15 @@
-"""Odd rows (NULLs, repeats, repeated keys) and streams split into batches."""
+"""Streams split into batches, stopped and restarted, and the live board."""
 
 import os
-
-import pytest
+import time
 
 from dispatchboard import jobs
-from dispatchboard.plans import extracts, refresh
-from dispatchboard.plans.reference_sql import render
+from dispatchboard.plans import extracts
 from dispatchboard.session import new_run_folder
+from dispatchboard.sources.schemas import CALLS, LOCATIONS
+from dispatchboard.sources.store import BoardStore
 from dispatchboard.sources.tables import Sources
+from dispatchboard.streaming.board_stream import clock_stream, maintain_board
 from dispatchboard.streaming.extracts import (
     arrived_units_stream,
     narratives_stream,
@@ -16,23 +17,7 @@ from dispatchboard.streaming.extracts import (
     read_unit_counts,
     recent_calls_stream,
 )
-from tests.helpers import assert_same, duck, rows_of_spark
-
-
-@pytest.fixture(scope="module")
-def odd(data_dir):
-    return os.path.join(data_dir, "odd")
-
-
-@pytest.mark.parametrize("name,sql", [
-    ("recent_calls", extracts.RECENT_CALLS_SQL),
-    ("call_narratives", extracts.CALL_NARRATIVES_SQL),
-    ("arrived_units", extracts.ARRIVED_UNITS_SQL),
-    ("refresh_board", refresh.REFRESH_BOARD_SQL),
-])
-def test_odd_rows(spark, odd, name, sql):
-    df = getattr(jobs, name)(spark, odd)
-    assert_same(df, duck(odd), render(sql, jobs.DEFAULT_AS_OF))
+from tests.helpers import rows_of_spark
 
 
 def _split_comments(spark, folder, run):
@@ -110,25 +95,28 @@ def test_narratives_stream_resumes_after_stop(spark, sf0001):
     assert rows_of_spark(read_narratives(spark, f"{run}/out")) == rows_of_spark(want)
 
 
-def test_live_clock_drives_the_board(spark, sf0001):
-    import time
+def test_live_board_sees_new_calls(spark, sf0001):
+    run, name = new_run_folder(spark, "test-live"), "test_live_board"
+    for table in ("calls", "locations", "comments", "unit_history", "board"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").coalesce(1).write.parquet(f"{run}/{table}.parquet")
+    store = BoardStore(spark, f"{run}/versions", base=jobs._board(spark, run))
+    query = maintain_board(clock_stream(spark), store, Sources.from_folder(spark, run), f"{run}/ck", publish_as=name, keep_versions=2)
 
-    from dispatchboard.sources.store import BoardStore
-    from dispatchboard.sources.tables import read_board, table_path
-    from dispatchboard.streaming.board_stream import clock_stream, maintain_board
+    def wait_for(version: int) -> None:
+        deadline = time.time() + 200
+        while (store.latest_version() or 0) < version and time.time() < deadline:
+            query.awaitTermination(1)
 
-    run = new_run_folder(spark, "test-clock")
-    sources = Sources.from_folder(spark, sf0001)
-    store = BoardStore(spark, f"{run}/board", base=read_board(spark, table_path(sf0001, "board")))
-    ticks = clock_stream(spark, "2026-02-03 06:02:00", every_seconds=120)
-    query = maintain_board(ticks, store, sources, f"{run}/ck")
-    deadline = time.time() + 300
     try:
-        while (store.latest_version() or 0) < 3 and time.time() < deadline:
-            query.awaitTermination(2)
+        wait_for(1)
+        now = spark.sql("SELECT date_format(now(), 'yyyyMMddHHmmss')").first()[0]
+        # an invented call and its address
+        spark.createDataFrame([(-1, "NEW", "PD", now + "CS", None, None, "FIRE", None, 1, "T")], CALLS) \
+            .coalesce(1).write.mode("append").parquet(f"{run}/calls.parquet")
+        spark.createDataFrame([(-1, "T", "1", None, "OAK", "ST", None, None)], LOCATIONS) \
+            .coalesce(1).write.mode("append").parquet(f"{run}/locations.parquet")
+        wait_for(store.latest_version() + 3)
     finally:
         query.stop()
-    latest = store.latest_version()
-    assert latest is not None and latest >= 3
-    assert rows_of_spark(store.read_version(3)) == \
-        rows_of_spark(jobs.backfill_board(spark, sf0001, 1, 3))
+    assert [r.num_1 for r in spark.table(name).filter("eid = -1").collect()] == ["NEW"]
+    assert len(store.segments()) <= 3
