@@ -126,7 +126,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, closing_id:
     return docs.select("doc_id", "text").mapInArrow(encode, schema).withColumn("piece", F.monotonically_increasing_id())
 
 
-def _slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with about ``size`` bytes of text."""
     rows = max(1, batch.num_rows * size // (batch.column(1).nbytes + 1))
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))

@@ -10,7 +10,7 @@ import numpy as np
 
 _ODD_SPACING = re.compile(r" \s|\0")
 _BEFORE_WORD = re.compile(r"(?= \S)")
-_KEPT_PIECES = 1 << 20
+_KEPT_PIECES = 1 << 17
 _KEPT_LENGTH = 32
 
 
