@@ -78,7 +78,7 @@ def rule_hits(sources: Sources, settings: BoardSettings = DEFAULT_SETTINGS) -> D
             .select(F.explode("rules").alias("rule"), "comm")
             .groupBy("rule").agg(F.count(F.lit(1)).alias("lines"),
                                  F.count_distinct("comm").alias("distinct_texts")))
-    spark = sources.raw_comments.sparkSession
+    spark = hits.sparkSession
     rules = spark.createDataFrame([(r,) for r, _ in settings.rules], "rule string")
     return (rules.join(F.broadcast(hits), "rule", "left")
             .select("rule", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
