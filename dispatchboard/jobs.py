@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dispatchboard.functions.stamps import as_datetime, cutoff_stamp
 from dispatchboard.operators.merge import drop_closed as drop_closed_rows
 from dispatchboard.operators.merge import expire, merge_comments, merge_unit_counts, upsert
-from dispatchboard.plans import audits, extracts, replay
+from dispatchboard.plans import audits, extracts, live_reports, replay
 from dispatchboard.plans.refresh import cycle_extracts, run_refresh
 from dispatchboard.plans.replay import Schedule, advance
 from dispatchboard.session import new_run_folder
@@ -30,7 +30,7 @@ from dispatchboard.sources import staging
 from dispatchboard.sources.publish import publish_newest
 from dispatchboard.sources.schemas import BOARD_COLUMNS, CALL_KEY, COMMENTS
 from dispatchboard.sources.store import BoardStore
-from dispatchboard.sources.tables import Sources, read_board, read_ticks, table_path
+from dispatchboard.sources.tables import SourceHistory, Sources, read_board, read_ticks, table_path
 from dispatchboard.streaming.board_stream import maintain_board, tick_stream
 from dispatchboard.streaming.extracts import (
     arrived_units_stream,
@@ -342,6 +342,83 @@ def maintain_board_stream(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_latest()
 
 
+# --------------------------------------------------------------- live board
+
+def _live(spark: SparkSession, folder: str, name: str, ticks: str = "true", base: DataFrame | None = None,
+          publish_as: str | None = None) -> tuple[BoardStore, str]:
+    """Run the board stream over the ``ticks`` that the condition picks, each with the
+    sources of its own time."""
+    run = new_run_folder(spark, name)
+    store = BoardStore(spark, f"{run}/board", base=_board(spark, folder) if base is None else base)
+    maintain_board(tick_stream(spark, folder, "ticks.parquet").filter(ticks), store,
+                   SourceHistory.from_folder(spark, folder), f"{run}/checkpoint", quarantine=f"{run}/conflicts",
+                   available_now=True, publish_as=publish_as, timings=f"{run}/timings").awaitTermination()
+    return store, run
+
+
+def live_board_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The board after a day in which the sources kept changing between refreshes."""
+    return _live(spark, folder, "live")[0].read_latest()
+
+
+def live_board_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per refresh, the board rows that appeared, changed or went."""
+    store, _ = _live(spark, folder, "live-changes")
+    schedule = Schedule.from_ticks(_ticks(spark, folder))
+    return live_reports.board_changes(store.base, store.read_ranges(), schedule)
+
+
+def stream_board_lag(spark: SparkSession, folder: str, budget_seconds: int = 120) -> DataFrame:
+    """Per refresh, the real time from taking it up until its board was readable."""
+    _, run = _live(spark, folder, "live-lag")
+    schema = "tick_id bigint, as_of timestamp_ntz, event string, at timestamp"
+    if not _ticks(spark, folder).take(1):
+        times = spark.createDataFrame([], schema)
+    else:
+        times = spark.read.schema(schema).parquet(f"{run}/timings")
+
+    def first(event: str):
+        return F.min(F.when(F.col("event") == event, F.col("at")))
+
+    lag = F.col("committed_at").cast("double") - F.col("started_at").cast("double")
+    return (times.groupBy("tick_id", "as_of").agg(first("started").alias("started_at"), first("committed").alias("committed_at"))
+            .withColumn("lag_seconds", lag).withColumn("over_budget", F.col("lag_seconds") > budget_seconds))
+
+
+def outage_losses(spark: SparkSession, folder: str, first_down: int = 60, last_down: int = 75) -> DataFrame:
+    """Calls that readers never saw because no refresh ran from ``first_down`` to ``last_down``."""
+    whole, _ = _live(spark, folder, "unbroken")
+    schedule = Schedule.from_ticks(_ticks(spark, folder))
+    before = [tick_id for tick_id, _ in schedule.ticks if tick_id < first_down]
+    base = whole.read_version(before[-1]) if before else whole.base
+    resumed, _ = _live(spark, folder, "resumed", f"tick_id > {last_down}", base)
+    return live_reports.lost_to_outage(whole.base, whole.read_ranges(), schedule, first_down, resumed.read_ranges())
+
+
+def board_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Board rows whose call closed or changed after the board stopped following it."""
+    board = live_board_stream(spark, folder)
+    ticks = Schedule.from_ticks(_ticks(spark, folder)).ticks
+    history = SourceHistory.from_folder(spark, folder)
+    if not ticks:
+        return live_reports.board_drift(board.limit(0), _sources(spark, folder))
+    return live_reports.board_drift(board, history.at(ticks[-1][1]))
+
+
+def publish_live_board(spark: SparkSession, folder: str, split: int = 90, name: str = "live_dispatch_board") -> DataFrame:
+    """Publish every refresh of two runs under one name, and read the board there."""
+    first, _ = _live(spark, folder, "published", f"tick_id <= {split}", publish_as=name)
+    second, _ = _live(spark, folder, "published", f"tick_id > {split}", first.read_latest(), publish_as=name)
+    if first.latest_version() is None and second.latest_version() is None:
+        return second.read_latest()
+    return spark.table(name)
+
+
+def response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long callers waited for the first unit, per agency and hour."""
+    return live_reports.response_times(_sources(spark, folder), SourceHistory.from_folder(spark, folder))
+
+
 # -------------------------------------------------------- staging, publish
 
 def staging_roundtrip(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -73,7 +73,7 @@ class Schedule:
     @property
     def ids(self) -> Column:
         """Tick ids by position (1-based) as one array expression."""
-        return _literal_array([tid for tid, _ in self.ticks], "bigint")
+        return literal_array([tid for tid, _ in self.ticks], "bigint")
 
     def blocks(self, most: int = BLOCK_TICKS) -> list["Schedule"]:
         """Consecutive ticks, at most ``most`` each, whose times never decrease."""
@@ -93,7 +93,7 @@ class Schedule:
         return spark.createDataFrame(rows, "j int, tick_id bigint, as_of timestamp_ntz")
 
 
-def _literal_array(values: list, element_type: str) -> Column:
+def literal_array(values: list, element_type: str) -> Column:
     """An array of plain values (no commas) as one expression.
 
     The values travel as a single joined string that is split and cast; the
@@ -135,8 +135,8 @@ class Replay:
         # Counts need no cutoff list of their own: a key recent by the count
         # look-back at any tick of the run is recent at the first one, where
         # the extract is taken.
-        cut8 = _literal_array(schedule.cuts(settings.call_minutes), "string")
-        cut2h = _literal_array(schedule.cuts(settings.retention_minutes), "string")
+        cut8 = literal_array(schedule.cuts(settings.call_minutes), "string")
+        cut2h = literal_array(schedule.cuts(settings.retention_minutes), "string")
         ex = cycle_extracts(sources, first_as_of, settings, details=details)
 
         def recent8(c: str = "ad_ts") -> Column:
@@ -402,7 +402,7 @@ def refused_keys(spark: SparkSession, sources: Sources, schedule: Schedule,
         return spark.createDataFrame([], CONFLICTS)
     cuts = schedule.cuts(settings.call_minutes)
     calls = recent_calls_from(open_call_slice(sources, min(cuts), settings), sources)
-    recent = F.transform(_literal_array(cuts, "string"),
+    recent = F.transform(literal_array(cuts, "string"),
                          lambda cut, at: F.when(F.col("ad_ts") > cut, at + 1))
     keys = split_conflicts(calls)[2].withColumn("j", F.explode(F.array_compact(recent)))
     return keys.join(schedule.frame(spark), "j").select(

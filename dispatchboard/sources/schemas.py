@@ -37,6 +37,11 @@ UNIT_HISTORY = _schema(
     ("unid", StringType()), ("unit_status", StringType()),
 )
 
+# Rows of calls and unit statuses with the wall-clock times between which the source held them.
+CALL_STATES = StructType(CALLS.fields + [StructField("seen_from", TimestampNTZType(), True),
+                                         StructField("seen_to", TimestampNTZType(), True)])
+UNIT_LOG = StructType(UNIT_HISTORY.fields + [StructField("seen_from", TimestampNTZType(), True)])
+
 BOARD = _schema(
     ("eid", LongType()), ("ag_id", StringType()), ("tycod", StringType()),
     ("sub_tycod", StringType()), ("ad_ts", StringType()), ("udts", StringType()),

@@ -99,6 +99,12 @@ class BoardStore:
                         .select(*BOARD_COLUMNS))
         raise KeyError(f"no complete board version {version}")
 
+    def read_ranges(self) -> DataFrame:
+        """All complete versions: each row with the range of versions that hold it."""
+        paths = [s.path for s in self.segments()]
+        return (self.spark.read.schema(SEGMENT).parquet(*paths) if paths
+                else self.spark.createDataFrame([], SEGMENT))
+
     def read_latest(self) -> DataFrame:
         """Newest complete version, or the starting board when there is none."""
         latest = self.latest_version()

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from urllib.parse import unquote
 
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from dispatchboard.sources.schemas import BOARD, SOURCE_SCHEMAS, TICKS
+from dispatchboard.sources.schemas import BOARD, CALL_STATES, SOURCE_SCHEMAS, TICKS, UNIT_LOG
 
 
 class SchemaMismatch(ValueError):
@@ -146,6 +147,41 @@ class Sources:
         return self._read("unit_history", where)
 
 
+@dataclass(frozen=True)
+class SourceHistory:
+    """Source tables that tell from when until when they held each row.
+
+    Locations keep no times, so every address counts at all times; a comment line
+    counts from its own stamp on.
+    """
+
+    now: Sources
+    raw_call_states: Callable[[], DataFrame]
+    raw_unit_log: Callable[[], DataFrame]
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "SourceHistory":
+        return cls(Sources.from_folder(spark, folder),
+                   partial(open_table, spark, table_path(folder, "call_states"), CALL_STATES, set()),
+                   partial(open_table, spark, table_path(folder, "unit_log"), UNIT_LOG, set()))
+
+    def call_states(self, where: Column | None = None) -> DataFrame:
+        return clean(self.raw_call_states(), CALL_STATES, where, "call_states")
+
+    def unit_log(self, where: Column | None = None) -> DataFrame:
+        return clean(self.raw_unit_log(), UNIT_LOG, where, "unit_log")
+
+    def at(self, time: datetime) -> Sources:
+        """The sources as they stood at ``time``."""
+        t = F.lit(str(time)).cast("timestamp_ntz")
+        held = (F.col("seen_from") <= t) & (F.col("seen_to").isNull() | (F.col("seen_to") > t))
+        written = F.col("cdts").isNull() | (F.substring("cdts", 1, 14) <= f"{time:%Y%m%d%H%M%S}")
+        return Sources(lambda: self.call_states(held).drop("seen_from", "seen_to"),
+                       self.now.raw_locations,
+                       lambda: self.now.comments().filter(written),
+                       lambda: self.unit_log(F.col("seen_from") <= t).drop("seen_from"))
+
+
 def read_board(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored board (17 columns) with '' read as NULL."""
     return read_table(spark, path, BOARD, name="board")
