@@ -27,7 +27,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -111,8 +111,8 @@ def forest(keys: np.ndarray, prints: np.ndarray, max_bits: int, pending: int = 1
 def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within ``max_bits``."""
     keyed = prints.select("fingerprint", F.explode(_keys(F.col("fingerprint"), max_bits)).alias("key"))
-    blocks = F.ceil(F.count("*").over(Window.partitionBy("key")) / BLOCK_ROWS).cast("int")
-    shared = keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).withColumn("blocks", blocks).filter("n > 1")
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")  # a join can split a frequent key, a window cannot
+    shared = keyed.join(sizes, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
     own = F.pmod(F.xxhash64("fingerprint", F.lit("block")), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = shared.select("fingerprint", "key", own.alias("own"), other.alias("other"))
