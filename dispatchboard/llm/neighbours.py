@@ -8,7 +8,9 @@
    as a neighbour, with their vectors, compares them with each other, and keeps
    the best links. Nodes that very many point to are handled in chunks.
 4. A query searches each shard greedily: it starts at its entry points and goes
-   on from the best nodes seen until none of the ``beam`` best is new.
+   on from the best nodes seen until none of the ``beam`` best is new. Links
+   rarely leave a cluster, so each node of a shard is in the cell of a pivot, and
+   the best nodes in the cells nearest to the query are entry points.
 
 Nearness is the largest inner product. Vectors that are null, all zero or hold
 null or non-finite components take no part, nor do rows without id; vectors of
@@ -30,6 +32,7 @@ SHARD_NODES = 1 << 15
 BLOCK_NODES = 2048
 CHUNK = 64
 QUERY_BLOCK = 2048
+CELLS = 512
 _EDGE = "node long, near long, score float"
 
 
@@ -136,6 +139,25 @@ def descend(graph: DataFrame, nodes: DataFrame, degree: int, keep: int = 6) -> D
     return stored(_best(graph.union(new), degree), "graph")
 
 
+def cells(vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Pivots of length 1, and for each the rows it is nearest to; every row is in one cell."""
+    pivots = vectors[np.linspace(0, len(vectors) - 1, min(len(vectors), CELLS)).astype(int)]
+    pivots = pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-30)
+    home = np.concatenate([(vectors[at : at + 4096] @ pivots.T).argmax(1) for at in range(0, len(vectors), 4096)])
+    used, sizes = np.unique(home, return_counts=True)
+    return pivots[used], np.split(np.argsort(home, kind="stable"), np.cumsum(sizes)[:-1])
+
+
+def near_entries(vectors: np.ndarray, queries: np.ndarray, pivots: np.ndarray, members: list[np.ndarray], most: int = 64, probes: int = 4) -> np.ndarray:
+    """The best rows for each query in the cells of its nearest pivots, padded with -1."""
+    entries = np.full((len(queries), most), -1)
+    for query, nearest in enumerate(np.argsort(-(queries @ pivots.T), axis=1)[:, :probes]):
+        rows = np.concatenate([members[cell] for cell in nearest])
+        rows = rows[np.argsort(-(vectors[rows] @ queries[query]))[:most]]
+        entries[query, : len(rows)] = rows
+    return entries
+
+
 def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int, width: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Rows and scores of the best nodes each query meets; ``links`` are padded with -1."""
     n, rows = len(vectors), np.arange(len(queries))[:, None]
@@ -183,11 +205,12 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, most: int, be
             for row, near in enumerate(lists):
                 links[row, : len(near)] = near
             spread = np.linspace(0, len(ids) - 1, min(len(ids), 64)).astype(int)
+            pivots, members = cells(vectors)
             names, points = wanted.column("query").to_numpy(), _matrix(wanted.column("point"))
             for at in range(0, len(names), 128):
                 some = names[at : at + 128]
                 own = np.minimum(np.searchsorted(ids, some), len(ids) - 1)
-                entries = np.concatenate([own[:, None], links[own], np.broadcast_to(spread, (len(some), len(spread)))], 1)
+                entries = np.concatenate([own[:, None], links[own], np.broadcast_to(spread, (len(some), len(spread))), near_entries(vectors, points[at : at + 128], pivots, members)], 1)
                 rows, score = greedy_search(vectors, links, points[at : at + 128], entries, beam)
                 query, place = np.nonzero(score[:, :most] > -np.inf)
                 parts.append(pa.table(_edges(some[query], ids[rows[query, place]], score[query, place])))

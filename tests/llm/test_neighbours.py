@@ -40,5 +40,21 @@ def test_recall_and_odd_rows(spark, monkeypatch, sizes):
         assert len(found) == 20 and found == sorted(found, key=lambda pair: (-pair[1], pair[0])) and q not in dict(found)
 
 
+def test_recall_on_clusters_in_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_NODES", 4000)
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((130, 32))
+    points = (centres[rng.integers(0, 130, 16000)] + 0.2 * rng.standard_normal((16000, 32))).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, vector array<float>")
+    got = {}
+    for r in nearest_neighbours(vectors, F.col("vec_id") % 40 == 0, k=20).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = points[::40] @ points.T
+    scores[np.arange(400), np.arange(0, 16000, 40)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    recall = sum(len(got[40 * q] & set(near.tolist())) for q, near in enumerate(best)) / (20 * 400)
+    assert recall >= 0.95
+
+
 def test_empty_table(spark):
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, vector array<float>"), F.lit(True)).count() == 0
