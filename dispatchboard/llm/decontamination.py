@@ -3,14 +3,13 @@
 1. *Seeds.* Every run of ``gram`` words of a benchmark item is a seed. A
    filter of fixed size over the seeds lets each task skip documents that
    share none, whatever the size of the benchmark.
-2. *Rare seeds.* The documents holding each seed are counted over the whole
-   corpus. Within an item, seeds much commoner than its median seed are
-   phrases of the language and are left out. The measure is relative, so an
-   item copied into very many documents keeps its seeds.
-3. *Alignment.* Rare seeds join documents to items. Smith-Waterman alignment of
-   the item with the whole document scores each pair: +1 for an equal word, -1
-   for a changed, added or missing one, over the words of the item. A score of
-   1 is a full copy.
+2. *Bound.* Every document that shares a seed with an item is a candidate,
+   however common the seed. A word of the item that the document lacks costs at
+   least one error, which bounds the score of the pair; only pairs that can
+   reach the least score are aligned, so the bound saves work and loses nothing.
+3. *Alignment.* Smith-Waterman alignment of the item with the whole document
+   scores each pair: +1 for an equal word, -1 for a changed, added or missing
+   one, over the words of the item. A score of 1 is a full copy.
 
 Words are runs of letters and digits in lower case. Missing and empty texts,
 and items shorter than a seed, match nothing. Repeated documents give repeated
@@ -25,7 +24,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchboard.llm.storage import stored
@@ -58,6 +57,12 @@ def _slots(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (bits >> np.uint64(64 - FILTER_BITS)).astype(np.int64), (bits & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
 
 
+def most_score(document: np.ndarray, item: np.ndarray) -> int:
+    """No alignment scores more: the best run of item words, +1 for each that the document has and -1 for others."""
+    total = np.cumsum(np.r_[0, np.where(np.isin(item, document), 1, -1)])
+    return int((total - np.minimum.accumulate(total)).max())
+
+
 def align(document: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     """Best local alignment: score, first word and end of the match in the document."""
     at = np.arange(len(document) + 1)
@@ -126,7 +131,7 @@ def _documents_with_seeds(docs: DataFrame, seeds: DataFrame, gram: int) -> DataF
     return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, doc_words binary, seeds array<long>").withColumn("row", F.monotonically_increasing_id())
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, least_score: float = 0.5, commoner: float = 10.0) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, least_score: float = 0.5) -> DataFrame:
     """Pairs of a document and an item it copies.
 
     Columns: ``doc_id``, ``item_id``, ``score`` (0 to 1), and ``first_word`` and
@@ -136,17 +141,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, lea
     seeds = items.select("item_id", F.explode("seeds").alias("seed"))
     held = stored(_documents_with_seeds(docs, seeds, gram), "seeded-documents")
     places = held.select("row", F.explode("seeds").alias("seed"))
-    counts = places.groupBy("seed").agg(F.count("*").alias("docs"))
-    usual = F.percentile_approx("docs", 0.5).over(Window.partitionBy("item_id"))
-    rare = seeds.join(counts, "seed").withColumn("usual", usual).filter(F.col("docs") <= F.col("usual") * commoner).select("seed", "item_id")
-    pairs = places.join(rare, "seed").select("row", "item_id").distinct()
+    pairs = places.join(seeds, "seed").select("row", "item_id").distinct()
 
     @F.pandas_udf("struct<score:double,first_word:long,end_word:long>")
     def aligned(documents: pd.Series, wanted: pd.Series) -> pd.DataFrame:
         found = []
         for document, item in zip(documents, wanted, strict=True):
-            item = np.frombuffer(item, np.uint32)
-            score, first, end = align(np.frombuffer(document, np.uint32), item)
+            document, item = np.frombuffer(document, np.uint32), np.frombuffer(item, np.uint32)
+            reachable = most_score(document, item) / len(item) >= least_score
+            score, first, end = align(document, item) if reachable else (0, 0, 0)
             found.append((score / len(item), first, end))
         return pd.DataFrame(found, columns=["score", "first_word", "end_word"])
 

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from dispatchboard.llm.decontamination import align, find_contamination
+from dispatchboard.llm.decontamination import align, find_contamination, most_score
 
 
 def plain_score(document, item):
@@ -22,7 +22,7 @@ def test_alignment_matches_plain_table():
     for _ in range(200):
         document, item = (rng.integers(0, 4, rng.integers(1, 30)).astype(np.uint32) for _ in range(2))
         score, first, end = align(document, item)
-        assert score == plain_score(document, item)
+        assert score == plain_score(document, item) <= most_score(document, item)
         if score:
             assert plain_score(document[first:end], item) == score
 
@@ -58,6 +58,14 @@ def test_planted_copies_are_found_and_clean_text_is_not(spark):
     assert {(r.doc_id, r.item_id) for r in got} == want
 
 
+def test_many_copies_of_one_edited_passage(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = [w if i % 5 else "edited" for i, w in enumerate(item)]
+    docs = [(0, " ".join(["start", *item]))] + [(i, " ".join([f"start{i}", *edited])) for i in range(1, 16)]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(16))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text that stands alone")], "doc_id long, text string")
     bench = docs.withColumnRenamed("doc_id", "item_id")
