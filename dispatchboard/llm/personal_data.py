@@ -7,7 +7,8 @@ an anchor to the boundaries of the item and validate it:
 * ``email``, ``ip``, ``card`` (Luhn) and ``phone`` by their written forms;
 * ``login``: a web address that carries a user name or password;
 * ``account``: an identifier with four digits or more after a word such as
-  "IBAN", "account" or "token".
+  "IBAN", "account" or "token", in any case and of any length. An IBAN may be
+  printed in groups.
 
 Each parser reads a stretch of text once, so long texts take linear time.
 Spans count characters from 0, the end exclusive. Spans of one kind never
@@ -37,7 +38,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _AUTHORITY = re.compile(r"[^\s/?#@\"'<>]+@[^\s\"'<>]+")
-_IDENTIFIER = re.compile(r"(?:\s?(?:number|no\.?|id|key))?[\s\"']{0,3}[:=#]?[\s\"']{0,3}([A-Za-z0-9][A-Za-z0-9_-]{5,63})(?![A-Za-z0-9_-])", re.IGNORECASE)
+_IDENTIFIER = re.compile(r"(?:\s?(?:number|no\.?|id|key))?[\s\"']{0,3}[:=#]?[\s\"']{0,3}([A-Za-z]{2}[0-9]{2}(?=[\x20\xA0])|[A-Za-z0-9][A-Za-z0-9_-]{5})", re.IGNORECASE)
+_RUN = re.compile(r"[A-Za-z0-9_-]+")
+_SPACED_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[\x20\xA0]?[A-Za-z0-9]){11,30}")
+_IBAN_GROUPS = re.compile(r"[A-Z]{2}[0-9]{2}(?:[\x20\xA0][A-Z]{4})?(?:[\x20\xA0](?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}\b){2,7}(?:[\x20\xA0][0-9]{1,3}\b)?")
 
 
 def _luhn(digits: str) -> bool:
@@ -45,6 +49,25 @@ def _luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def _iban(written: str) -> bool:
+    """Whether the check digits are right."""
+    signs = re.sub(r"[\x20\xA0]", "", written)
+    return len(signs) >= 15 and int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1
+
+
+def _identifier_end(text: str, start: int) -> int:
+    """End of an identifier; an IBAN goes on over single spaces, to where its check digits fit or its groups of four end."""
+    end = _RUN.match(text, start).end()
+    if end - start < 15:
+        if spaced := _SPACED_IBAN.match(text, start):
+            for last in range(spaced.end(), end, -1):
+                if not text[last : last + 1].isalnum() and text[last - 1].isalnum() and _iban(text[start:last]):
+                    return last
+        if groups := _IBAN_GROUPS.match(text, start):
+            return groups.end()
+    return end
+
+
 @cache
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -53,8 +76,7 @@ def _anchors() -> ahocorasick.Automaton:
     automaton.add_word("@", ("at", 1))
     automaton.add_word("://", ("scheme", 3))
     for cue in CUES:
-        for written in (cue, cue.upper(), cue.capitalize(), cue.title()):
-            automaton.add_word(written, ("cue", len(written)))
+        automaton.add_word(cue, ("cue", len(cue)))
     automaton.make_automaton()
     return automaton
 
@@ -73,7 +95,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All spans of a text, by kind in the order of ``KINDS``, then by start."""
     found: list[tuple[str, int, int]] = []
     read = dict.fromkeys(("number", "at", "scheme", "cue"), 0)
-    for last, (anchor, width) in _anchors().iter(text or ""):
+    passed = 0  # up to here, identifiers have too few digits
+    lowered = (text or "").replace("\u0130", "i").lower()  # the only letter that lower() makes longer
+    for last, (anchor, width) in _anchors().iter(lowered):
         at, end = last + 1 - width, last + 1
         if at < read[anchor]:
             continue
@@ -94,9 +118,14 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if start < at and (rest := _AUTHORITY.match(text, end)):
                 found.append(("login", start, rest.end()))
                 read[anchor] = rest.end()
-        elif (at == 0 or not text[at - 1].isalnum()) and (named := _IDENTIFIER.match(text, end)) and sum(map(str.isdigit, named[1])) >= 4:
-            found.append(("account", *named.span(1)))
-            read[anchor] = named.end()
+        elif (at == 0 or not text[at - 1].isalnum()) and (named := _IDENTIFIER.match(text, end)) and named.start(1) >= passed:
+            start = named.start(1)
+            stop = _identifier_end(text, start)
+            if stop - start >= 6 and sum(map(str.isdigit, text[start:stop])) >= 4:
+                found.append(("account", start, stop))
+                read[anchor] = stop
+            else:
+                passed = stop
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 

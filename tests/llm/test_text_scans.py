@@ -48,8 +48,20 @@ def test_added_kinds_and_redaction():
     assert redact(None) is None and redact("") == "" and redact("clean text") == "clean text"
 
 
+@pytest.mark.parametrize("cue", ["API key", "Tax ID", "IBAN", "aPi_KeY", "Access token"])
+@pytest.mark.parametrize("secret", ["pat_" + "a1B2c3_" * 13, "0f" * 64, "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "AT61 1904 3002 3457 3201", "GB29 NWBK 6016 1331 9268 19", "DE12 3456 7890 1234 5678 90", "DE89 37040044 0532013000"])
+def test_long_and_spaced_identifiers(cue, secret):
+    assert redact(f"\u0130 {cue}: {secret} from the form") == f"\u0130 {cue}: [account] from the form"
+
+
+def test_words_after_a_short_identifier_stay():
+    for text in ("account no. AB12 was closed in 2019 by the bank", "token abc-token is here in 2019"):
+        assert redact(text) == text
+    assert redact("token abc-token: 12345678") == "token abc-token: [account]"
+
+
 def test_long_texts_take_linear_time():
-    for unit in ("1", "a", "a@", "+1 ", "1.", "token ", "://a", "@", "- "):
+    for unit in ("tokena-", "token AB12 ", "1", "a", "a@", "+1 ", "1.", "token ", "://a", "@", "- "):
         find_spans(unit * 200_000)
 
 
