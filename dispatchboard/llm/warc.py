@@ -4,7 +4,8 @@ Pages are first written as they were fetched, one ``response`` record each. Only
 the headers are then shuffled by payload digest: of equal payloads, one record
 stays a response and the others become ``revisit`` records that refer to it.
 Every archive is rewritten with fresh headers by those decisions, payloads
-moving from file to file without a shuffle.
+moving from file to file without a shuffle. Archives have a bounded size, so their
+number sets that of the tasks: the rows dealt out are far smaller than the work.
 
 Archives are gzip files with a member for each record, in the shared folder. A
 task names its files anew on every attempt and reports them when it ends, so
@@ -171,11 +172,13 @@ def read_archives(files: DataFrame) -> DataFrame:
                         rows, held = [], 0
                 yield _batch(rows, _RECORD_ARROW)
 
-    return files.select("file").mapInArrow(read, _RECORD)
+    return files.select("file").repartition(max(1, files.count())).mapInArrow(read, _RECORD)
 
 
 def archive_pages(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Archive pages with each payload stored once; returns the new archives' files."""
     folder = new_run_folder(pages.sparkSession, "archives")
     index = stored(write_pages(pages, f"{folder}/fetched"), "archive-index")
-    return stored(rewrite_archives(resolve_revisits(index, least_bytes), f"{folder}/resolved"), "archive-files")
+    tasks = max(1, 2 * index.select("file").distinct().count())
+    decisions = resolve_revisits(index, least_bytes).repartition(tasks, "file")
+    return stored(rewrite_archives(decisions, f"{folder}/resolved"), "archive-files")

@@ -2,6 +2,8 @@
 
 from hashlib import sha1
 
+from pyspark.sql import functions as F
+
 from dispatchboard.llm import warc
 
 
@@ -24,6 +26,14 @@ def test_round_trip(spark, monkeypatch):
         assert r.record_type == "response" or r.payload_bytes >= 1000
 
 
+def test_archives_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_RECORDS", 7)
+    pages = spark.range(200).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.col("id").cast("string").cast("binary").alias("payload"))
+    files = warc.archive_pages(pages)
+    assert files.select(F.input_file_name()).distinct().count() > 5
+    assert warc.read_archives(files).select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, payload binary")
     assert warc.read_archives(warc.archive_pages(pages)).count() == 0
