@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from dispatchboard.llm.decontamination import find_contamination
 from dispatchboard.llm.language import fit_language
 from dispatchboard.llm.licences import licence_notices
+from dispatchboard.llm.minhash import near_duplicate_sets
 from dispatchboard.llm.neighbours import nearest_neighbours
 from dispatchboard.llm.packing import pack
 from dispatchboard.llm.personal_data import BASE_KINDS, personal_data
 from dispatchboard.llm.quality import fit_quality
+from dispatchboard.llm.ranking import rank_documents
 from dispatchboard.llm.samples import marked, split_remainder
 from dispatchboard.llm.simhash import near_duplicate_groups
 from dispatchboard.llm.toxicity import ToxicityModel, fit_toxicity
 from dispatchboard.llm.warc import archive_pages, read_archives
+from dispatchboard.llm.whitening import whiten
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -127,3 +130,34 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 nearest embeddings of every twentieth one, to study a corpus."""
     vectors = read(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """List the 20 documents closest in wording to each benchmark item."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), most=20)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten the embeddings, so that distances between them are not ruled by a few directions.
+
+    ``deviation`` is null where it needs more than 64 bits.
+    """
+    found = whiten(read(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector")), most=16)
+    apart = F.zip_with("x", "fit.sums", lambda x, total: (F.col("fit.weight") * x - total).cast("decimal(19,0)"))
+    squares = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    rows = found.select("vec_id", F.posexplode("whitened").alias("place", "whitened"), "fit", squares.try_cast("long").alias("deviation"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.col("fit.weight").alias("n"),
+        "deviation",
+        "whitened",
+        F.get("fit.explained", "place").alias("explained"),
+        "fit.identity_error",
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share most of their wording; one of each group is kept."""
+    groups = near_duplicate_sets(read(spark, folder, "documents"), length=5, percent=85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
