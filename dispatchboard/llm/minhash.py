@@ -49,9 +49,12 @@ _LINKS = "a long, b long"
 
 def _mixed(codes: np.ndarray) -> np.ndarray:
     """Each 64-bit code as an independent-looking one."""
-    codes = (codes ^ (codes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    codes = (codes ^ (codes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return codes ^ (codes >> np.uint64(31))
+    codes = codes ^ (codes >> np.uint64(30))
+    codes *= np.uint64(0xBF58476D1CE4E5B9)
+    codes ^= codes >> np.uint64(27)
+    codes *= np.uint64(0x94D049BB133111EB)
+    codes ^= codes >> np.uint64(31)
+    return codes
 
 
 def shingles(text: bytes | None, length: int = 5) -> np.ndarray:
@@ -64,7 +67,8 @@ def shingles(text: bytes | None, length: int = 5) -> np.ndarray:
     found = np.full(len(words) - size + 1, size, np.uint64)
     for at in range(size):
         found = _mixed(found + codes[at : at + len(found)])
-    return np.unique(found)
+    found.sort()
+    return found[np.r_[True, found[1:] != found[:-1]]]
 
 
 def signature(elements: np.ndarray) -> np.ndarray:

@@ -115,8 +115,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, closing_id:
         for batch in batches:
             for some in _slices(batch):
                 pieces = []
-                for row, ids in enumerate(encoder([text or "" for text in some.column(1).to_pylist()])):
-                    ids += closing
+                for row, text in enumerate(some.column(1)):
+                    ids = encoder(text.as_py() or "").astype("<u4").tobytes() + closing
                     for at in range(0, len(ids), 4 * capacity):
                         piece = ids[at : at + 4 * capacity]
                         pieces.append((row, at // 4, len(piece) // 4, crc32(piece), len(ids) // 4, piece))

@@ -106,12 +106,18 @@ def bags(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
                 words = terms(text.as_py())
                 places = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
                 sizes.append(len(words))
-                held.append(np.concatenate(np.unique(places[places >= 0], return_counts=True)).astype("<u4").tobytes())
+                held.append(_bag(places[places >= 0]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(held, pa.binary())], names=["doc_id", "terms", "bag"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(scan, "doc_id long, terms long, bag binary")
 
 
+def _bag(places: np.ndarray) -> bytes:
+    places.sort()
+    edges = np.flatnonzero(np.diff(places, prepend=-1))
+    return np.concatenate([places[edges], np.diff(edges, append=len(places))]).astype("<u4").tobytes()
+
+
 def _opened(bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, term and frequency of every entry of the bags."""
     parts = [np.frombuffer(bag.as_buffer(), "<u4").reshape(2, -1) for bag in bags]

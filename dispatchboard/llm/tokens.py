@@ -1,49 +1,47 @@
-"""Token ids of whole texts, encoded once for each distinct piece between spaces."""
+"""Token ids of whole texts under a byte-level BPE tokenizer file."""
 
 from __future__ import annotations
 
-import re
+import json
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 
-_ODD_SPACING = re.compile(r" \s|\0")
-_BEFORE_WORD = re.compile(r"(?= \S)")
-_KEPT_PIECES = 1 << 17
-_KEPT_LENGTH = 32
+# The words that byte-level tokenizers merge within: contractions, letters, digits, signs, white space.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class TextEncoder:
-    """Little-endian 32-bit ids of texts under a byte-level BPE tokenizer.
+def _byte_of() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary.
 
-    Such a tokenizer never joins what stands before a space and the word after
-    it, so the pieces between are encoded one by one. Up to a bound, short pieces
-    are remembered; as common ones come early, most are.
+    Printable bytes stand for themselves, the others for characters from 256 on.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [_BEFORE_WORD.split(text) if _ODD_SPACING.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        known, new = self._known, list(set(chain.from_iterable(split)).difference(self._known))
-        ids = [code.ids for code in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        data, at = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
-        for piece, code in zip(new, ids, strict=True):
-            known[piece] = data[at : (at := at + 4 * len(code))]
-        encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-        room = _KEPT_PIECES - len(known) + len(new)
-        for number, piece in enumerate(new):
-            if number >= room or len(piece) > _KEPT_LENGTH:
-                del known[piece]
-        return encoded
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this process for a tokenizer file."""
-    return TextEncoder(path)
+def text_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """The ids of a text as 32-bit integers, the same as under ``tokenizers``.
+
+    Where ids follow the order of merges, as they mostly do, merging by least id
+    gives the same tokens, and a faster encoder is used.
+    """
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    vocabulary, pre = spec["model"].get("vocab"), spec.get("pre_tokenizer") or {}
+    merged = [vocabulary.get("".join(pair if isinstance(pair, list) else pair.split(" "))) for pair in spec["model"].get("merges", [])]
+    plain = pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True) and not spec.get("normalizer")
+    if not plain or not merged or None in merged or any(a >= b for a, b in pairwise(merged)):
+        tokenizer = Tokenizer.from_file(path)
+        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    byte_of, special = _byte_of(), {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items() if token not in special}
+    encoding = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
