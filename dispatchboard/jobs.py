@@ -13,7 +13,8 @@ read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from dispatchboard.functions.stamps import as_datetime, cutoff_stamp
 from dispatchboard.operators.merge import drop_closed as drop_closed_rows
 from dispatchboard.operators.merge import expire, merge_comments, merge_unit_counts, upsert
-from dispatchboard.plans import audits, extracts, live_reports, replay
+from dispatchboard.plans import audits, corrections, extracts, live_reports, records, replay, workload
 from dispatchboard.plans.refresh import cycle_extracts, run_refresh
 from dispatchboard.plans.replay import Schedule, advance
 from dispatchboard.session import new_run_folder
@@ -31,6 +32,7 @@ from dispatchboard.sources.publish import publish_newest
 from dispatchboard.sources.schemas import BOARD_COLUMNS, CALL_KEY, COMMENTS
 from dispatchboard.sources.store import BoardStore
 from dispatchboard.sources.tables import SourceHistory, Sources, read_board, read_ticks, table_path
+from dispatchboard.streaming.alerts import AlertLog
 from dispatchboard.streaming.board_stream import maintain_board, tick_stream
 from dispatchboard.streaming.extracts import (
     arrived_units_stream,
@@ -345,14 +347,15 @@ def maintain_board_stream(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- live board
 
 def _live(spark: SparkSession, folder: str, name: str, ticks: str = "true", base: DataFrame | None = None,
-          publish_as: str | None = None) -> tuple[BoardStore, str]:
+          publish_as: str | None = None, after_batch: Callable[[BoardStore], None] | None = None) -> tuple[BoardStore, str]:
     """Run the board stream over the ``ticks`` that the condition picks, each with the
     sources of its own time."""
     run = new_run_folder(spark, name)
     store = BoardStore(spark, f"{run}/board", base=_board(spark, folder) if base is None else base)
     maintain_board(tick_stream(spark, folder, "ticks.parquet").filter(ticks), store,
                    SourceHistory.from_folder(spark, folder), f"{run}/checkpoint", quarantine=f"{run}/conflicts",
-                   available_now=True, publish_as=publish_as, timings=f"{run}/timings").awaitTermination()
+                   available_now=True, publish_as=publish_as, timings=f"{run}/timings",
+                   after_batch=after_batch).awaitTermination()
     return store, run
 
 
@@ -370,19 +373,20 @@ def live_board_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_board_lag(spark: SparkSession, folder: str, budget_seconds: int = 120) -> DataFrame:
     """Per refresh, the real time from taking it up until its board was readable."""
-    _, run = _live(spark, folder, "live-lag")
-    schema = "tick_id bigint, as_of timestamp_ntz, event string, at timestamp"
-    if not _ticks(spark, folder).take(1):
-        times = spark.createDataFrame([], schema)
-    else:
-        times = spark.read.schema(schema).parquet(f"{run}/timings")
+    store, run = _live(spark, folder, "live-lag")
+    schema = "tick_id bigint, as_of timestamp_ntz, started_at timestamp"
+    segments = store.segments()
+    started = spark.read.schema(schema).parquet(f"{run}/timings") if segments else spark.createDataFrame([], schema)
+    return live_reports.commit_lags(started, segments, budget_seconds)
 
-    def first(event: str):
-        return F.min(F.when(F.col("event") == event, F.col("at")))
 
-    lag = F.col("committed_at").cast("double") - F.col("started_at").cast("double")
-    return (times.groupBy("tick_id", "as_of").agg(first("started").alias("started_at"), first("committed").alias("committed_at"))
-            .withColumn("lag_seconds", lag).withColumn("over_budget", F.col("lag_seconds") > budget_seconds))
+def prune_board_versions(spark: SparkSession, folder: str, keep: timedelta = timedelta(hours=2)) -> DataFrame:
+    """Run the day's refreshes, remove the boards older than ``keep``, and list those that are left."""
+    store, _ = _live(spark, folder, "pruned")
+    ticks = Schedule.from_ticks(_ticks(spark, folder)).ticks
+    oldest = min((tick_id for tick_id, as_of in ticks if as_of >= ticks[-1][1] - keep), default=0)
+    store.prune(oldest)
+    return live_reports.version_sizes(store.read_ranges(), Schedule(tuple(tick for tick in ticks if tick[0] >= oldest)))
 
 
 def outage_losses(spark: SparkSession, folder: str, first_down: int = 60, last_down: int = 75) -> DataFrame:
@@ -414,6 +418,55 @@ def publish_live_board(spark: SparkSession, folder: str, split: int = 90, name:
     return spark.table(name)
 
 
+def raise_call_alerts(spark: SparkSession, folder: str, min_units: int = 3,
+                      phrases: Sequence[str] = ("not breathing", "flames")) -> DataFrame:
+    """Report each call once, at the first refresh that shows many units or a watched phrase."""
+    log = AlertLog(f"{new_run_folder(spark, 'alerts')}/log", min_units, phrases)
+    store, _ = _live(spark, folder, "watched", after_batch=log.catch_up)
+    return log.read(store).join(_ticks(spark, folder), "tick_id").select(*CALL_KEY, "reason", "tick_id", "as_of")
+
+
+def repair_board(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Bring the stored board back in line with the sources, as after an outage."""
+    store, run = _store(spark, folder, "repaired")
+    sources = SourceHistory.from_folder(spark, folder).at(as_datetime(as_of))
+    board, refused = corrections.repair_board(store.read_latest(), sources, as_datetime(as_of))
+    version = (store.latest_version() or 0) + 1
+    at = F.lit(str(as_datetime(as_of))).cast("timestamp_ntz")
+    named = refused.select(F.lit(version).cast("bigint").alias("tick_id"), at.alias("as_of"), *CALL_KEY, F.col("n_rows").cast("bigint"))
+    store.write_board(board, version, named, f"{run}/conflicts")
+    return store.read_latest()
+
+
+def withdraw_internal_lines(spark: SparkSession, folder: str, pattern: str = "license:",
+                            name: str = "corrected_dispatch_board") -> DataFrame:
+    """Take lines that match ``pattern`` back from all boards of the day; list the changed narratives."""
+    store, run = _live(spark, folder, "withdrawn", publish_as=name)
+    schedule, changes = Schedule.from_ticks(_ticks(spark, folder)), f"{run}/changes"
+    old = store.segments()
+
+    def switched() -> None:
+        publish_newest(store, name)
+        corrections.text_changes(store.read_ranges(old), store.read_ranges(), schedule).write.parquet(changes)
+
+    if not old:
+        return corrections.text_changes(store.read_ranges(), store.read_ranges(), schedule)
+    corrections.withdraw_lines(store, SourceHistory.from_folder(spark, folder), schedule, pattern, republish=switched)
+    return spark.read.parquet(changes)
+
+
+def archive_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Record every call with its final details, for use after the board has forgotten it."""
+    archive = records.CallArchive(spark, f"{new_run_folder(spark, 'archive')}/calls")
+    archive.add(records.call_records(SourceHistory.from_folder(spark, folder)))
+    return archive.read()
+
+
+def busy_units(spark: SparkSession, folder: str, until: datetime = datetime(2026, 2, 3, 12)) -> DataFrame:
+    """How many units of each agency were busy at once and for how long, per hour."""
+    return workload.busy_units(SourceHistory.from_folder(spark, folder), until)
+
+
 def response_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long callers waited for the first unit, per agency and hour."""
     return live_reports.response_times(_sources(spark, folder), SourceHistory.from_folder(spark, folder))

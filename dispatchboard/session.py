@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def complete_folders(spark: SparkSession, root: str) -> dict[str, datetime]:
+    """Names of the folders in ``root`` whose write has committed, with the time it did."""
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs, found = Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), {}
+    for status in fs.listStatus(Path(root)) if fs.exists(Path(root)) else []:
+        marker = Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and fs.exists(marker):
+            at = fs.getFileStatus(marker).getModificationTime()
+            found[status.getPath().getName()] = datetime.fromtimestamp(at / 1000, UTC)
+    return found
+
+
 def raise_conf_floor(spark: SparkSession, key: str, minimum: int) -> None:
     """Raise an integer session setting to at least ``minimum``.
 

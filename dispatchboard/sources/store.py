@@ -22,16 +22,18 @@ is tried again reports them once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dispatchboard.session import remove_own_folder
+from dispatchboard.session import complete_folders, remove_own_folder
 from dispatchboard.sources.schemas import BOARD, BOARD_COLUMNS, CONFLICTS
 
-_MARKER = "_SUCCESS"
+_SWITCH = "name string, counts boolean"
 
 SEGMENT = StructType(BOARD.fields + [StructField("from_version", LongType(), True),
                                      StructField("to_version", LongType(), True)])
@@ -42,6 +44,16 @@ class Segment:
     first: int
     last: int
     path: str
+    committed_at: datetime | None = None
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def token(self) -> str:
+        """What the segment has in common with those written anew from it."""
+        return self.name.split("-")[3].split(".")[0]
 
 
 class BoardStore:
@@ -51,28 +63,28 @@ class BoardStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self._written: list[Segment] = []
+        self._written: set[str] = set()
+        self._refused: dict[str, str] = {}
 
     # -- file system ---------------------------------------------------------
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def _committed(self) -> dict[str, datetime]:
+        return complete_folders(self.spark, self.root)
+
+    def _switches(self, committed: dict[str, datetime]) -> dict[str, bool]:
+        """Whether each folder that was ever switched counts."""
+        tables = sorted(name for name in committed if name.startswith("switch-"))
+        if not tables:
+            return {}
+        return {row.name: row.counts for row in self.spark.read.schema(_SWITCH).parquet(f"{self.root}/{tables[-1]}").collect()}
 
     def segments(self) -> list[Segment]:
-        """Complete segments, ordered by their first version."""
-        root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            parts = name.split("-")
-            if not status.isDirectory() or len(parts) != 4 or parts[0] != "seg":
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
-                found.append(Segment(int(parts[1]), int(parts[2]), f"{self.root}/{name}"))
+        """Complete segments that count, ordered by their first version."""
+        committed, found = self._committed(), []
+        switched = self._switches(committed)
+        for name, at in committed.items():
+            kind, *parts = name.split("-")
+            if len(parts) == 3 and kind in ("seg", "new") and switched.get(name, kind == "seg"):
+                found.append(Segment(int(parts[0]), int(parts[1]), f"{self.root}/{name}", at))
         return sorted(found, key=lambda s: (s.first, s.path))
 
     # -- reading -------------------------------------------------------------
@@ -90,18 +102,22 @@ class BoardStore:
     def _read_segment(self, seg: Segment) -> DataFrame:
         return self.spark.read.schema(SEGMENT).parquet(seg.path)
 
+    def version_in(self, seg: Segment, version: int) -> DataFrame:
+        """One board from a segment, also from one that does not count yet."""
+        v = F.lit(version)
+        return (self._read_segment(seg)
+                .filter((F.col("from_version") <= v) & (F.col("to_version") >= v))
+                .select(*BOARD_COLUMNS))
+
     def read_version(self, version: int) -> DataFrame:
         for seg in self.segments():
             if seg.first <= version <= seg.last:
-                v = F.lit(version)
-                return (self._read_segment(seg)
-                        .filter((F.col("from_version") <= v) & (F.col("to_version") >= v))
-                        .select(*BOARD_COLUMNS))
+                return self.version_in(seg, version)
         raise KeyError(f"no complete board version {version}")
 
-    def read_ranges(self) -> DataFrame:
+    def read_ranges(self, segments: list[Segment] | None = None) -> DataFrame:
         """All complete versions: each row with the range of versions that hold it."""
-        paths = [s.path for s in self.segments()]
+        paths = [s.path for s in (self.segments() if segments is None else segments)]
         return (self.spark.read.schema(SEGMENT).parquet(*paths) if paths
                 else self.spark.createDataFrame([], SEGMENT))
 
@@ -116,12 +132,11 @@ class BoardStore:
 
     def read_refused(self, quarantine: str) -> DataFrame:
         """Refused keys of all complete versions, with the tick that refused them."""
-        root, fs = self._fs()
-        folders = [f"{quarantine}/{s.path.rpartition('/')[2]}" for s in self.segments()]
-        held = [f for f in folders if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f))]
+        segments, complete = self.segments(), complete_folders(self.spark, quarantine)
+        held = [f"{quarantine}/{s.token}" for s in segments if s.token in complete]
         if not held:
             return self.spark.createDataFrame([], CONFLICTS)
-        return self.spark.read.schema(CONFLICTS).parquet(*held)
+        return self.spark.read.schema(CONFLICTS).parquet(*held).filter(F.col("tick_id") >= segments[0].first)
 
     # -- writing -------------------------------------------------------------
     def write(self, rows: DataFrame, first: int, last: int, refused: DataFrame | None = None,
@@ -132,14 +147,18 @@ class BoardStore:
         ``to_version``; ``refused`` goes to ``quarantine`` first, when given.
         Returns the segment once committed.
         """
-        name = f"seg-{first:06d}-{last:06d}-{uuid.uuid4().hex[:10]}"
+        token = uuid.uuid4().hex[:10]
         if refused is not None and quarantine is not None:
-            refused.write.parquet(f"{quarantine}/{name}")
+            refused.write.parquet(f"{quarantine}/{token}")
+            self._refused[token] = f"{quarantine}/{token}"
+        return self._write_segment(rows, first, last, f"seg-{first:06d}-{last:06d}-{token}")
+
+    def _write_segment(self, rows: DataFrame, first: int, last: int, name: str) -> Segment:
         path = f"{self.root}/{name}"
         rows.select(*[F.col(f.name).cast(f.dataType) for f in SEGMENT.fields]) \
             .write.mode("errorifexists").parquet(path)
-        self._written.append(Segment(first, last, path))
-        return self._written[-1]
+        self._written.add(path)
+        return Segment(first, last, path)
 
     def write_board(self, board: DataFrame, version: int, refused: DataFrame | None = None,
                     quarantine: str | None = None) -> Segment:
@@ -148,13 +167,49 @@ class BoardStore:
         return self.write(board.select(*BOARD_COLUMNS, v.alias("from_version"),
                                        v.alias("to_version")), version, version, refused, quarantine)
 
-    def prune(self, oldest: int) -> None:
-        """Remove the segments this store wrote that hold no version from ``oldest`` on.
+    # -- writing anew --------------------------------------------------------
+    def rewrite(self, segment: Segment, rows: DataFrame, first: int | None = None) -> Segment:
+        """Write a segment's versions from ``first`` on anew; they count after :meth:`switch`."""
+        first = segment.first if first is None else first
+        name = f"new-{first:06d}-{segment.last:06d}-{segment.token}.{uuid.uuid4().hex[:10]}"
+        return self._write_segment(rows, first, segment.last, name)
+
+    def switch(self, old: list[Segment], new: list[Segment], before_removal: Callable[[], None] | None = None) -> list[str]:
+        """Let ``new`` segments take the place of ``old`` ones, in one step.
 
-        The newest version always stays, and so does all that others wrote.
+        Folders that this store object wrote are then removed, after
+        ``before_removal``, where a published name can leave them.  Those of earlier runs no longer count, but stay; their
+        paths are returned, for whoever owns the storage to delete.
         """
-        newest = self.latest_version()
-        old = [s for s in self._written if s.last < min(oldest, newest)] if self._written else []
-        for segment in old:
-            remove_own_folder(self.spark, segment.path)
-            self._written.remove(segment)
+        committed = self._committed()
+        counts = self._switches(committed) | {s.name: False for s in old} | {s.name: True for s in new}
+        table = f"{self.root}/switch-{datetime.now(UTC):%Y%m%d%H%M%S%f}"
+        (self.spark.createDataFrame([(n, c) for n, c in counts.items() if n in committed], _SWITCH)
+         .coalesce(1).write.parquet(table))
+        if before_removal is not None:
+            before_removal()
+        kept = {s.token for s in self.segments()}
+        passed = {f"{self.root}/{name}" for name in committed if name.startswith("switch-")}
+        for path in self._written & (passed | {s.path for s in old}):
+            remove_own_folder(self.spark, path)
+            self._written.remove(path)
+        for token in self._refused.keys() & {s.token for s in old} - kept:
+            remove_own_folder(self.spark, self._refused.pop(token))
+        self._written.add(table)
+        return [s.path for s in old if s.path.rpartition("/")[2] in self._committed()]
+
+    def prune(self, oldest: int, before_removal: Callable[[], None] | None = None) -> list[str]:
+        """Remove the versions before ``oldest``; the newest version always stays.
+
+        A segment that holds both older and kept versions is written anew without the
+        older ones.  See :meth:`switch` for the rest.
+        """
+        found = self.segments()
+        oldest = min([oldest, *(s.last for s in found[-1:])])
+        old = [s for s in found if s.first < oldest]
+        if not old:
+            return []
+        since = F.greatest("from_version", F.lit(oldest).cast("bigint"))
+        kept = [self.rewrite(s, self._read_segment(s).filter(F.col("to_version") >= oldest).withColumn("from_version", since), oldest)
+                for s in old if s.last >= oldest]
+        return self.switch(old, kept, before_removal)

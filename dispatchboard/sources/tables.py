@@ -127,8 +127,8 @@ class Sources:
         ``num_partitions`` parallel slices of the event id; ``where``
         predicates of the accessors reach the database's WHERE clause."""
         names = tables or {n: n for n in SOURCE_SCHEMAS}
-        return cls(*(read_jdbc(spark, url, names[n], properties, eid_bounds, num_partitions)
-                     for n in SOURCE_SCHEMAS))
+        return cls(*(read_jdbc(spark, url, names[n], properties, eid_bounds, num_partitions, schema)
+                     for n, schema in SOURCE_SCHEMAS.items()))
 
     def _read(self, name: str, where: Column | None) -> DataFrame:
         raw = getattr(self, f"raw_{name}")
@@ -193,8 +193,15 @@ def read_ticks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
-              eid_bounds: tuple[int, int] | None = None, num_partitions: int = 8) -> DataFrame:
-    """Read a table through JDBC, split on ``eid`` when bounds are given."""
+              eid_bounds: tuple[int, int] | None = None, num_partitions: int = 8,
+              schema: StructType | None = None) -> DataFrame:
+    """Read a table through JDBC, split on ``eid`` when bounds are given.
+
+    With ``schema`` its columns have the declared types, whatever the database calls
+    them; whole numbers are decimals in some.
+    """
+    if schema is not None:
+        properties = properties | {"customSchema": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)}
     if eid_bounds is None:
         return spark.read.jdbc(url, table, properties=properties)
     lower, upper = eid_bounds

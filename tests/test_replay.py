@@ -84,8 +84,8 @@ def test_failed_tick_is_tried_again_once(spark, sf0001):
     refused = replay.refused_keys(spark, sources, Schedule.from_ticks(ticks))
     assert rows_of_spark(store.read_refused(f"{run}/refused")) == rows_of_spark(refused)
     newest = rows_of_spark(store.read_latest())
-    store.prune(oldest=9)  # removes what this store wrote, but for the newest version
-    assert [s.first for s in store.segments()] == [1, 2, 4] and rows_of_spark(store.read_latest()) == newest
+    store.prune(oldest=9)  # all but the newest version
+    assert [s.first for s in store.segments()] == [4] and rows_of_spark(store.read_latest()) == newest
 
 
 def test_split_replay_equals_whole(spark, sf0001):
