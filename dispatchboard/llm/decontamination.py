@@ -3,17 +3,22 @@
 1. *Seeds.* Every run of ``gram`` words of a benchmark item is a seed. A
    filter of fixed size over the seeds lets each task skip documents that
    share none, whatever the size of the benchmark.
-2. *Bound.* Every document that shares a seed with an item is a candidate,
-   however common the seed. A word of the item that the document lacks costs at
-   least one error, which bounds the score of the pair; only pairs that can
-   reach the least score are aligned, so the bound saves work and loses nothing.
+2. *Rare seeds.* A copy keeps at least ``least_shared`` of an item's seeds. Of
+   those that occur at all, it therefore holds one of the rarest, when all but one
+   fewer than it must keep are taken. Only these join documents to items, so phrases
+   that all texts use make no pairs. A word of the item that the document lacks
+   costs at least one error; pairs that cannot reach the least score are not aligned.
 3. *Alignment.* Smith-Waterman alignment of the item with the whole document
    scores each pair: +1 for an equal word, -1 for a changed, added or missing
    one, over the words of the item. A score of 1 is a full copy.
 
+A copy with an edit in every run of ``gram`` words keeps no seed and is missed;
+nothing else that reaches the least score by changed or left-out words is.
+
 Words are runs of letters and digits in lower case. Missing and empty texts,
 and items shorter than a seed, match nothing. Repeated documents give repeated
-rows; repeated items count once.
+rows; repeated items count once. Of several places with equal scores, the first
+counts.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchboard.llm.storage import stored
@@ -92,17 +97,31 @@ def _seeds(items: DataFrame, gram: int) -> DataFrame:
     return items.select("item_id", "text").distinct().select("item_id", coded("text").alias("code")).select("item_id", "code.*")
 
 
-def _filter(seeds: DataFrame) -> np.ndarray:
+def _filter(seeds: DataFrame, parts: int = 8) -> np.ndarray:
     """One byte for each eight slots; its size does not depend on the seeds."""
 
-    @F.pandas_udf("array<long>")
-    def slots(codes: pd.Series) -> pd.Series:
-        return pd.Series(np.stack(_slots(codes.to_numpy()), axis=1).tolist())
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = np.zeros(1 << FILTER_BITS, bool)
+        for batch in batches:
+            for slots in _slots(batch.column(0).to_numpy()):
+                taken[slots] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(taken).tobytes()], pa.binary())], names=["taken"])
+
+    taken = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for row in seeds.select("seed").repartition(parts).mapInArrow(mark, "taken binary").toLocalIterator():
+        taken |= np.frombuffer(row.taken, np.uint8)
+    return taken
 
-    taken = np.zeros(1 << FILTER_BITS, bool)
-    marked = seeds.select(F.explode(slots("seed")).alias("slot")).distinct()
-    taken[[row.slot for row in marked.toLocalIterator()]] = True
-    return np.packbits(taken)
+
+def rare_seeds(seeds: DataFrame, places: DataFrame, least_shared: float) -> DataFrame:
+    """The ``item_id`` and ``seed`` rows of which every copy holds one.
+
+    ``places`` has a row for each seed of each document.
+    """
+    held = seeds.withColumn("needed", F.greatest(F.lit(1), F.floor(F.count("*").over(Window.partitionBy("item_id")) * least_shared)))
+    found = held.join(places.groupBy("seed").agg(F.count("*").alias("docs")), "seed")
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("docs", "seed"))
+    return found.withColumn("rank", rank).withColumn("occurring", F.count("*").over(Window.partitionBy("item_id"))).filter("rank <= occurring - needed + 1").select("item_id", "seed")
 
 
 def _documents_with_seeds(docs: DataFrame, seeds: DataFrame, gram: int) -> DataFrame:
@@ -131,7 +150,7 @@ def _documents_with_seeds(docs: DataFrame, seeds: DataFrame, gram: int) -> DataF
     return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, doc_words binary, seeds array<long>").withColumn("row", F.monotonically_increasing_id())
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, least_score: float = 0.5) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, least_score: float = 0.5, least_shared: float = 0.2) -> DataFrame:
     """Pairs of a document and an item it copies.
 
     Columns: ``doc_id``, ``item_id``, ``score`` (0 to 1), and ``first_word`` and
@@ -141,7 +160,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, lea
     seeds = items.select("item_id", F.explode("seeds").alias("seed"))
     held = stored(_documents_with_seeds(docs, seeds, gram), "seeded-documents")
     places = held.select("row", F.explode("seeds").alias("seed"))
-    pairs = places.join(seeds, "seed").select("row", "item_id").distinct()
+    pairs = places.join(rare_seeds(seeds, places, least_shared), "seed").select("row", "item_id").distinct()
 
     @F.pandas_udf("struct<score:double,first_word:long,end_word:long>")
     def aligned(documents: pd.Series, wanted: pd.Series) -> pd.DataFrame:

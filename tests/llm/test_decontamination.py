@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from dispatchboard.llm.decontamination import align, find_contamination, most_score
+from dispatchboard.llm.decontamination import align, find_contamination, most_score, rare_seeds, word_codes
 
 
 def plain_score(document, item):
@@ -66,6 +66,35 @@ def test_many_copies_of_one_edited_passage(spark):
     assert {r.doc_id for r in found.collect()} == set(range(16))
 
 
+def test_phrases_of_all_texts_make_no_pairs(spark):
+    """Seed 0 is in every item and document; each item has five of its own."""
+    seeds = spark.createDataFrame([(i, s) for i in range(20) for s in (0, *range(10 * i + 1, 10 * i + 6))], "item_id long, seed long")
+    places = spark.createDataFrame([(d, s) for d in range(50) for s in (0, *(range(11, 16) if d == 3 else ()), *((24,) if d == 4 else ()))], "row long, seed long")
+    kept = {tuple(r) for r in rare_seeds(seeds, places, 0.34).collect()}
+    assert kept == {(1, s) for s in range(11, 16)} | {(2, 24)}
+
+
+def test_edited_copies_that_full_alignment_finds(spark):
+    """Copies with random changes, gaps and insertions; the search finds nearly all that reach the least score."""
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    items = {i: rng.choices(vocabulary, k=40) for i in range(20)}
+    docs, want = [], set()
+    for doc in range(400):
+        item = rng.randrange(20)
+        rate, copy = rng.choice([0.1, 0.2, 0.3]), []
+        for word in items[item]:
+            edit = rng.choice(["change", "gap", "insertion"]) if rng.random() < rate else None
+            copy += {"change": ["new"], "gap": [], "insertion": [word, "new"], None: [word]}[edit]
+        text = " ".join([*rng.choices(vocabulary, k=30), *copy, *rng.choices(vocabulary, k=30)])
+        docs.append((doc, text))
+        if align(word_codes(text), word_codes(" ".join(items[item])))[0] >= 20:
+            want.add((doc, item))
+    bench = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    assert got <= want and len(got) > 0.98 * len(want) > 200
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text that stands alone")], "doc_id long, text string")
     bench = docs.withColumnRenamed("doc_id", "item_id")
