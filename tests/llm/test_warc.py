@@ -20,6 +20,9 @@ def test_round_trip(spark, monkeypatch):
     kinds = sorted((str(r.page_id), r.record_type, r.refers_to) for r in got if r.payload_bytes == len(long))
     assert kinds == [("0", "revisit", 1), ("1", "response", None), ("1", "revisit", 1), ("None", "revisit", 1)]
     assert {(r.record_type, r.refers_to) for r in got if r.payload_bytes == 5000 and r.page_id < 47} == {("revisit", 47)}
+    responses = {r.record_id: (r.page_id, r.payload_digest) for r in got if r.record_type == "response"}
+    assert len({r.record_id for r in got}) == len(got)
+    assert all(responses[r.refers_to_record] == (r.refers_to, r.payload_digest) for r in got if r.record_type == "revisit")
     by_id = {i: p or b"" for i, _, p in rows}
     for r in got:
         assert bytes(r.payload) == (by_id[r.page_id] if r.record_type == "response" else b"")
