@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dispatchboard.session import raise_conf_floor
+
 BUCKET_BITS = 13
 LONGEST_GRAM = 3
 UNKNOWN = "und"
@@ -113,6 +115,17 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log((held[-1] + 1) / (held[:-1] + 1)) + 0.1
 
 
+def sampled_ids(docs: DataFrame, per_language: int) -> DataFrame:
+    """The ``per_language`` documents of each language with the smallest hashes.
+
+    Every task keeps that many before the shuffle, so none holds all of a language.
+    """
+    raise_conf_floor(docs.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", per_language)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    named = docs.select("doc_id", "lang").dropna().withColumn("n", F.row_number().over(order))
+    return named.filter(F.col("n") <= per_language).select("doc_id", "lang").distinct()
+
+
 def fit_language(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` documents each."""
 
@@ -121,9 +134,7 @@ def fit_language(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
         counts = [gram_counts(text) for text in texts]
         return pd.DataFrame({"buckets": [np.flatnonzero(c).astype("<u4").tobytes() for c in counts], "counts": [c[c > 0].astype("<u4").tobytes() for c in counts]})
 
-    named = docs.select("doc_id", "lang").dropna().distinct()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = named.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).drop("n")
+    chosen = sampled_ids(docs, per_language)
     sample = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", encoded("text").alias("code"))
     rows = sorted((r.lang, r.code.buckets, r.code.counts) for r in sample.toLocalIterator())
     idf, languages = _inverse_frequencies(docs), sorted({lang for lang, _, _ in rows})

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from dispatchboard.llm.jobs import predicted_languages
-from dispatchboard.llm.language import fit_language
+from dispatchboard.llm.language import fit_language, sampled_ids
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -26,3 +26,11 @@ def test_texts_without_language(spark):
     assert all(0.5 < score <= 1 for _, score in got[3:])
     nothing = fit_language(docs.limit(0))
     assert {r.p.lang for r in asked.select(nothing.predict("text").alias("p")).collect()} == {"und"}
+
+
+def test_sample_is_cut_before_the_shuffle(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 9 = 0, 'de', 'en') AS lang")
+    chosen = sampled_ids(docs, 1500)
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan and plan.rindex("WindowGroupLimit") > plan.rindex("Exchange")
+    assert {r.lang: r["count"] for r in chosen.groupBy("lang").count().collect()} == {"de": 1000, "en": 1500}
