@@ -36,9 +36,20 @@ CELLS = 512
 _EDGE = "node long, near long, score float"
 
 
+def encoded(vector, largest: float) -> bytes:
+    """A vector as half-precision shares of its largest component, and that component as a share of ``largest``."""
+    vector = np.asarray(vector, np.float64)
+    own = np.abs(vector).max()
+    return (vector / own).astype(np.float16).tobytes() + np.float32(own / largest).tobytes()
+
+
+def _decoded(codes: bytes, count: int) -> np.ndarray:
+    rows = np.frombuffer(codes, np.uint8).reshape(count, -1)
+    return rows[:, :-4].copy().view(np.float16).astype(np.float32) * rows[:, -4:].copy().view(np.float32)
+
+
 def _matrix(column) -> np.ndarray:
-    """Vectors stored as half-precision bytes."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1).astype(np.float32)
+    return _decoded(b"".join(column.to_pylist()), len(column))
 
 
 def _edges(nodes: np.ndarray, near: np.ndarray, score: np.ndarray) -> dict[str, pa.Array]:
@@ -47,10 +58,11 @@ def _edges(nodes: np.ndarray, near: np.ndarray, score: np.ndarray) -> dict[str,
 
 def distinct_nodes(vectors: DataFrame) -> DataFrame:
     """``node``, ``vector``, its half-precision ``code`` and its ``shard``."""
+    largest = vectors.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0]
 
     @F.pandas_udf("binary")
     def half(values):
-        return values.map(lambda v: np.asarray(v).clip(-6e4, 6e4).astype(np.float16).tobytes())
+        return values.map(lambda v: encoded(v, largest))
 
     nodes = stored(vectors.groupBy("vector").agg(F.min("vec_id").alias("node")), "vector-nodes")
     shards = -(-nodes.count() // SHARD_NODES) or 1
@@ -72,7 +84,7 @@ def first_graph(nodes: DataFrame, degree: int, cuts: int) -> DataFrame:
         for batch in batches:
             sides = []
             for code in batch.column(1).to_pylist():
-                vector = np.frombuffer(code, np.float16).astype(np.float32)
+                vector = _decoded(code, 1)[0]
                 planes = np.random.default_rng(len(vector)).standard_normal((cuts * bits, len(vector)), np.float32)
                 sides.append(((planes @ vector > 0).reshape(cuts, bits) @ (1 << np.arange(bits))).tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides, pa.list_(pa.int64()))], names=["node", "code", "shard", "sides"])
@@ -231,7 +243,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, degree: int =
     rows = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector")).filter(F.col("vec_id").isNotNull() & usable).distinct()
     nodes = distinct_nodes(rows)
     graph = first_graph(nodes, degree, cuts)
-    for _ in range(passes if nodes.count() > BLOCK_NODES / 2 else 0):
+    for _ in range(passes):
         graph = descend(graph, nodes, degree)
     members = stored(rows.join(nodes.select("vector", "node"), "vector").select("vec_id", "node"), "vector-members")
     asked = members.filter(is_query)

@@ -18,15 +18,15 @@ def plain(rows, k):
     return found
 
 
-@pytest.mark.parametrize("sizes", [(2048, 1 << 15), (64, 500)])
-def test_recall_and_odd_rows(spark, monkeypatch, sizes):
+@pytest.mark.parametrize("sizes,scale", [((2048, 1 << 15), 1e6), ((64, 500), 1e-9)])
+def test_recall_and_odd_rows(spark, monkeypatch, sizes, scale):
     monkeypatch.setattr(neighbours, "BLOCK_NODES", sizes[0])
     monkeypatch.setattr(neighbours, "SHARD_NODES", sizes[1])
     rng = np.random.default_rng(3)
-    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((900, 12)))]
+    rows = [(i, v.tolist()) for i, v in enumerate(scale * rng.standard_normal((900, 12)))]
     rows += [(i, rows[5][1]) for i in range(900, 1000)]  # a very common vector
     rows += [(1000, None), (1010, []), (1020, [0.0] * 12), (1030, [None] * 12), (1040, [float("nan")] * 12), (1050, [1.0, 2.0]), (None, rows[1][1])]
-    vectors = spark.createDataFrame(rows, "vec_id long, vector array<float>")
+    vectors = spark.createDataFrame([(*row, "clash") for row in rows], "vec_id long, vector array<float>, score string")
     rows = [(r.vec_id, r.vector) for r in vectors.collect()]
     want, got = plain(rows, 20), {}
     for r in nearest_neighbours(vectors, F.col("vec_id") % 10 == 0, k=20).orderBy("query_id", "rank").collect():
