@@ -279,18 +279,21 @@ def late_comment_lines(sources: Sources, settings: BoardSettings = DEFAULT_SETTI
         .alias("late_lines"))
 
 
-def event_narratives(sources: Sources, settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
+def _narrative_lines(sources: Sources, settings: BoardSettings) -> DataFrame:
+    return visible_comment_lines(sources, settings).select("eid", "cdts", "lin_grp", "lin_ord", "comm")
+
+
+def event_texts(sources: Sources, settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Capped narrative of every event with visible lines, no call join."""
-    lines = visible_comment_lines(sources, settings).select(
-        "eid", "cdts", "lin_grp", "lin_ord", "comm")
-    heads = first_lines(lines, ["eid"], settings.lines_needed)
-    texts = ordered_collect(heads, ["eid"])
-    counts = lines.groupBy("eid").agg(F.count(F.lit(1)).alias("n_lines"))
-    return texts.join(counts, "eid").select(
-        "eid",
-        F.substring(F.array_join("texts", settings.separator), 1, settings.narrative_cap)
-        .alias("comments"),
-        "n_lines")
+    heads = first_lines(_narrative_lines(sources, settings), ["eid"], settings.lines_needed)
+    text = F.substring(F.array_join("texts", settings.separator), 1, settings.narrative_cap)
+    return ordered_collect(heads, ["eid"]).select("eid", text.alias("comments"))
+
+
+def event_narratives(sources: Sources, settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """:func:`event_texts` with the number of visible lines."""
+    counts = _narrative_lines(sources, settings).groupBy("eid").agg(F.count(F.lit(1)).alias("n_lines"))
+    return event_texts(sources, settings).join(counts, "eid")
 
 
 def call_locations(sources: Sources, settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:

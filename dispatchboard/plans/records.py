@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dispatchboard.operators.aggregates import count_distinct_by
 from dispatchboard.operators.filters import code_is, flag_set
-from dispatchboard.plans.audits import event_narratives
+from dispatchboard.plans.audits import event_texts
 from dispatchboard.sources.tables import SourceHistory
 
 RECORD_KEY = ("eid", "num_1", "ag_id", "ad_ts")
@@ -37,7 +37,7 @@ def call_records(history: SourceHistory) -> DataFrame:
     arrivals = history.unit_log(code_is("unit_status", "AR"))
     first = arrivals.groupBy(*call).agg(F.min("seen_from").alias("first_arrival"))
     units = count_distinct_by(arrivals, call, "unid", "unit_count").join(first, call)
-    texts = event_narratives(history.now).select("eid", "comments")
+    texts = event_texts(history.now)
     return (calls.join(places, "eid", "left").join(texts, "eid", "left").join(units, call, "left")
             .select(*RECORD_KEY, "tycod", "sub_tycod", "esz", "udts", "xdts", *ADDRESS, "comments",
                     F.coalesce("unit_count", F.lit(0)).alias("unit_count"), "first_arrival"))

@@ -125,7 +125,8 @@ class Replay:
     """
 
     def __init__(self, board: DataFrame, sources: Sources, schedule: Schedule,
-                 settings: BoardSettings = DEFAULT_SETTINGS, details: bool = True):
+                 settings: BoardSettings = DEFAULT_SETTINGS, details: bool = True,
+                 keep_refused: bool = False):
         if len(schedule.blocks(schedule.m + 1)) != 1:
             raise ValueError("a block has ticks, and their times do not decrease")
         self.schedule = schedule
@@ -147,10 +148,11 @@ class Replay:
             return F.when(F.col(c).isNull(), F.lit(self.m)).otherwise(
                 _count_below(cut2h, stamp_prefix(F.col(c)), inclusive=True))
 
-        single, null_key, _ = split_conflicts(ex.calls)
         # pieces read by several branches below are computed once
-        cached = [df.persist(StorageLevel.MEMORY_AND_DISK)
-                  for df in (single, null_key, ex.narratives, ex.counts) if df is not None]
+        calls = ex.calls.persist(StorageLevel.MEMORY_AND_DISK)
+        single, null_key, conflicts = split_conflicts(calls)
+        cached = [calls] + [df.persist(StorageLevel.MEMORY_AND_DISK)
+                            for df in (single, ex.narratives, ex.counts) if df is not None]
 
         def with_details(df: DataFrame) -> DataFrame:
             if not details:
@@ -200,6 +202,8 @@ class Replay:
         try:
             (start.unionByName(fresh).unionByName(known).unionByName(copies)
              .write.parquet(self.folder))
+            if keep_refused:
+                conflicts.write.parquet(f"{self.folder}-refused")
         finally:
             for df in cached:
                 df.unpersist()
@@ -339,9 +343,15 @@ class Replay:
             (F.col("last_j") - counted + 1).cast("bigint").alias("ticks_on"),
             F.array_contains("closed_at", F.col("last_j")).alias("closed"))
 
+    def refused(self) -> DataFrame:
+        """Per tick, the call keys its upsert refuses; needs ``keep_refused``."""
+        conflicts = self.spark.read.parquet(f"{self.folder}-refused")
+        return _refusals(conflicts, self.spark, self.schedule, self.settings)
+
     def discard(self) -> None:
-        """Remove the span table; nothing can be read from this replay afterwards."""
+        """Remove the tables of this replay; nothing can be read from it afterwards."""
         remove_own_folder(self.spark, self.folder)
+        remove_own_folder(self.spark, f"{self.folder}-refused")
 
 
 def replay_blocks(board: DataFrame, sources: Sources, schedule: Schedule,
@@ -392,6 +402,15 @@ def lifecycles(board: DataFrame, sources: Sources, schedule: Schedule) -> DataFr
                         F.when(F.col("last_tick") == last, F.lit("on_board")).otherwise(left).alias("exit"))
 
 
+def _refusals(conflicts: DataFrame, spark: SparkSession, schedule: Schedule, settings: BoardSettings) -> DataFrame:
+    """Refused keys at each tick at which their calls are recent."""
+    recent = F.transform(literal_array(schedule.cuts(settings.call_minutes), "string"),
+                         lambda cut, at: F.when(F.col("ad_ts") > cut, at + 1))
+    keys = conflicts.withColumn("j", F.explode(F.array_compact(recent)))
+    return keys.join(schedule.frame(spark), "j").select(
+        "tick_id", "as_of", *CALL_KEY, F.col("n_rows").cast("bigint"))
+
+
 def refused_keys(spark: SparkSession, sources: Sources, schedule: Schedule,
                  settings: BoardSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per tick, the call keys its upsert refuses and their different rows.
@@ -400,13 +419,9 @@ def refused_keys(spark: SparkSession, sources: Sources, schedule: Schedule,
     """
     if not schedule.m:
         return spark.createDataFrame([], CONFLICTS)
-    cuts = schedule.cuts(settings.call_minutes)
-    calls = recent_calls_from(open_call_slice(sources, min(cuts), settings), sources)
-    recent = F.transform(literal_array(cuts, "string"),
-                         lambda cut, at: F.when(F.col("ad_ts") > cut, at + 1))
-    keys = split_conflicts(calls)[2].withColumn("j", F.explode(F.array_compact(recent)))
-    return keys.join(schedule.frame(spark), "j").select(
-        "tick_id", "as_of", *CALL_KEY, F.col("n_rows").cast("bigint"))
+    oldest = min(schedule.cuts(settings.call_minutes))
+    calls = recent_calls_from(open_call_slice(sources, oldest, settings), sources)
+    return _refusals(split_conflicts(calls)[2], spark, schedule, settings)
 
 
 def replay_sequential(store: BoardStore, sources: Sources, schedule: Schedule,
@@ -433,8 +448,8 @@ def advance(store: BoardStore, sources: Sources, ticks: DataFrame,
     latest = store.latest_version()
     schedule = Schedule.from_ticks(ticks, first=None if latest is None else latest + 1)
     for block in schedule.blocks(commit_ticks):
-        refused = None if quarantine is None else refused_keys(store.spark, sources, block, settings)
-        replay = Replay(store.read_latest(), sources, block, settings)
+        replay = Replay(store.read_latest(), sources, block, settings, keep_refused=quarantine is not None)
+        refused = None if quarantine is None else replay.refused()
         store.write(replay.version_ranges(), block.ticks[0][0], block.ticks[-1][0], refused, quarantine)
         replay.discard()
     return store.latest_version()
