@@ -22,8 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispatchboard.session import raise_conf_floor
-
 BUCKET_BITS = 13
 LONGEST_GRAM = 3
 UNKNOWN = "und"
@@ -116,14 +114,16 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def sampled_ids(docs: DataFrame, per_language: int) -> DataFrame:
-    """The ``per_language`` documents of each language with the smallest hashes.
+    """At most ``per_language`` documents of each language, the same in every run.
 
-    Every task keeps that many before the shuffle, so none holds all of a language.
+    About twice as many are picked by hash, as the size of the language allows, and
+    only these are put in order.
     """
-    raise_conf_floor(docs.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", per_language)
+    named = docs.select("doc_id", "lang").dropna().distinct()
+    sizes = named.groupBy("lang").agg(F.count("*").alias("size"))
+    picked = named.join(sizes, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.col("size")) < 2 * per_language)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    named = docs.select("doc_id", "lang").dropna().withColumn("n", F.row_number().over(order))
-    return named.filter(F.col("n") <= per_language).select("doc_id", "lang").distinct()
+    return picked.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).select("doc_id", "lang")
 
 
 def fit_language(docs: DataFrame, per_language: int = 1500) -> LanguageModel:

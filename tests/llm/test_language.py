@@ -28,9 +28,8 @@ def test_texts_without_language(spark):
     assert {r.p.lang for r in asked.select(nothing.predict("text").alias("p")).collect()} == {"und"}
 
 
-def test_sample_is_cut_before_the_shuffle(spark):
-    docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 9 = 0, 'de', 'en') AS lang")
-    chosen = sampled_ids(docs, 1500)
-    plan = chosen._jdf.queryExecution().executedPlan().toString()
-    assert "Partial" in plan and plan.rindex("WindowGroupLimit") > plan.rindex("Exchange")
+def test_sample_is_bounded_for_each_language(spark):
+    docs = spark.range(30000).selectExpr("id AS doc_id", "if(id % 30 = 0, 'de', 'en') AS lang")
+    chosen = sampled_ids(docs.union(docs), 1500)
     assert {r.lang: r["count"] for r in chosen.groupBy("lang").count().collect()} == {"de": 1000, "en": 1500}
+    assert chosen.exceptAll(sampled_ids(docs.repartition(5), 1500)).count() == 0
