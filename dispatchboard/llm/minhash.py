@@ -9,7 +9,8 @@
    ``least_match`` of all their registers agree too, they are candidates, and
    candidates form clusters.
 3. *Verification.* Within a cluster the full sets are compared, and links of at
-   least ``percent`` per cent similarity form the groups.
+   least ``percent`` per cent similarity form the groups. Sets take twice the room
+   of their texts, so they are not kept: those of clusters are built again.
 
 Equal sets are one row from the start, however many copies a text has. Bands and
 clusters that many sets share are cut into blocks of bounded size, and each pair
@@ -89,7 +90,7 @@ def signature(elements: np.ndarray) -> np.ndarray:
 
 
 def signed(docs: DataFrame, length: int = 5) -> DataFrame:
-    """``doc_id``, the ``n_shingles`` of its set, its ``set`` hash, ``bands``, ``marks`` and ``shingles``.
+    """``doc_id``, ``text_hash``, the ``n_shingles`` of its set, its ``set`` hash, ``bands`` and ``marks``.
 
     ``marks`` holds eight bits of each register.
     """
@@ -98,23 +99,37 @@ def signed(docs: DataFrame, length: int = 5) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 512) for at in range(0, batch.num_rows, 512)):
-                sets = [shingles(text.as_py(), length) for text in part.column(1)]
+                sets = [shingles(text.as_py(), length) for text in part.column(2)]
                 registers = [signature(elements) for elements in sets]
                 bands = [[xxh64_intdigest(band.tobytes()) - (1 << 63) for band in found.reshape(BANDS, BAND_ROWS)] for found in registers]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
+                        part.column(1),
                         pa.array(map(len, sets), pa.int64()),
                         pa.array([xxh3_128_digest(elements.tobytes()) for elements in sets], pa.binary()),
                         pa.array(bands, pa.list_(pa.int64())),
                         pa.array([found.astype(np.uint8).tobytes() for found in registers], pa.binary()),
-                        pa.array([elements.tobytes() for elements in sets], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set", "bands", "marks", "shingles"],
+                    names=["doc_id", "text_hash", "n_shingles", "set", "bands", "marks"],
                 )
 
-    schema = f"doc_id {kind}, n_shingles long, set binary, bands array<long>, marks binary, shingles binary"
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(sign, schema).withColumn("row", F.monotonically_increasing_id())
+    schema = f"doc_id {kind}, text_hash long, n_shingles long, set binary, bands array<long>, marks binary"
+    return docs.select("doc_id", F.xxhash64("text"), F.col("text").cast("binary")).mapInArrow(sign, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def sets_again(docs: DataFrame, rows: DataFrame, length: int = 5) -> DataFrame:
+    """``row`` and ``shingles``, the whole set, of each of some signed ``rows``."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, 512) for at in range(0, batch.num_rows, 512)):
+                sets = [shingles(text.as_py(), length).tobytes() for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], names=["row", "shingles"])
+
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), F.col("text").cast("binary").alias("text"))
+    found = rows.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    return found.select("row", "text").mapInArrow(build, "row long, shingles binary").dropDuplicates(["row"])
 
 
 def spanning_links(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -213,8 +228,10 @@ def near_duplicate_sets(docs: DataFrame, length: int = 5, percent: int = 85, lea
     met = in_blocks(banded, F.lit(1), BLOCK_SETS).join(single.select("row", "marks"), "row").select("key", "row", "marks")
     clusters = component_roots(links_within(met, marks_of))
     members = clusters.select(F.col("root").alias("key"), F.col("node").alias("row")).union(clusters.select("root", "root").distinct())
-    sized = in_blocks(members.join(rows.select("row", "n_shingles"), "row").select("key", "row", "n_shingles"), F.col("n_shingles"), BLOCK_SHINGLES)
-    links = links_within(sized.join(rows.select("row", "shingles"), "row").select("key", "row", "shingles"), sets_of)
+    members = stored(members.join(rows.select("row", "doc_id", "text_hash", "n_shingles"), "row"), "cluster-members")
+    sized = in_blocks(members.select("key", "row", "n_shingles"), F.col("n_shingles"), BLOCK_SHINGLES)
+    sets = sets_again(docs, members.select("row", "doc_id", "text_hash"), length)
+    links = links_within(sized.join(sets, "row").select("key", "row", "shingles"), sets_of)
     roots = component_roots(links)
 
     placed = firsts.join(roots, F.col("row") == F.col("node"), "left").select("set", "first", F.coalesce("root", "row").alias("root"))
