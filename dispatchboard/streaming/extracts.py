@@ -9,8 +9,8 @@ stand.  Results are exact whatever the batch split:
 * :func:`arrived_units_stream` keeps the set of arrived units per recent
   agency call in an aggregation state;
 * :func:`narratives_stream` keeps, per event, only the first lines in
-  narrative order that can reach the capped text (a bounded state kept as
-  committed batch folders) and rebuilds the narratives of the batch.
+  narrative order that can reach the capped text.  A batch stores its own lines
+  and rebuilds the narratives of its own events; now and then one merges all.
 """
 
 from __future__ import annotations
@@ -25,17 +25,24 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from dispatchboard.functions.rules import is_visible
 from dispatchboard.functions.stamps import cutoff_stamp
 from dispatchboard.functions.text import join_lines, repeat_each
-from dispatchboard.operators.aggregates import first_lines, ordered_collect
+from dispatchboard.operators.aggregates import first_lines
 from dispatchboard.operators.filters import after, code_is, flag_set, has_text
 from dispatchboard.plans.extracts import (
     call_copies,
     current_location_rows,
+    event_line_heads,
     open_call_slice,
 )
 from dispatchboard.settings import DEFAULT_SETTINGS, BoardSettings
 from dispatchboard.sources.schemas import CALL_KEY, CALLS, COMMENTS, EXTRACT_COLUMNS, UNIT_HISTORY
 from dispatchboard.sources.tables import Sources
-from dispatchboard.streaming.outputs import complete_batches, read_latest_batch, write_batch
+from dispatchboard.streaming.outputs import (
+    complete_batches,
+    is_whole,
+    read_changes,
+    read_latest_batch,
+    write_batch,
+)
 from dispatchboard.streaming.sources import read_stream
 
 NARRATIVES = StructType([StructField("eid", LongType()), StructField("num_1", StringType()),
@@ -113,10 +120,11 @@ def narratives_stream(spark: SparkSession, folder: str, sources: Sources, as_of:
                       available_now: bool = False) -> StreamingQuery:
     """Capped narratives of recent open calls, from a comment stream.
 
-    The state per event is its first ``lines_needed`` visible lines in
-    narrative order; a late line takes its sorted place.  Each batch merges
-    its lines into the state, commits the new state and the narratives
-    rebuilt from it.
+    The lines of each batch are stored, at most ``lines_needed`` per event, and
+    the narratives of the events they belong to are rebuilt from all stored
+    lines; a late line takes its sorted place.  So a batch writes as much as it
+    changes.  A whole batch (see :mod:`dispatchboard.streaming.outputs`) merges
+    all lines stored before it and writes all narratives.
     """
     cut = cutoff_stamp(as_of, settings.call_minutes)
     calls = open_call_slice(sources, cut, settings, small=False).calls
@@ -132,14 +140,15 @@ def narratives_stream(spark: SparkSession, folder: str, sources: Sources, as_of:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id in complete_batches(spark, sink):
             return
-        states = complete_batches(spark, state_root)
-        if batch_id not in states:
-            previous = read_latest_batch(spark, state_root, LINE_STATE, before=batch_id)
-            merged = first_lines(previous.unionByName(batch), ["eid"], settings.lines_needed)
-            write_batch(merged, state_root, batch_id)
-            states = complete_batches(spark, state_root)
-        state = spark.read.schema(LINE_STATE).parquet(states[batch_id])
-        heads = ordered_collect(state, ["eid"])
+        whole = is_whole(batch_id)
+        earlier = read_changes(spark, state_root, LINE_STATE, before=batch_id).drop("batch")
+        lines = earlier.unionByName(batch) if whole else batch
+        write_batch(first_lines(lines, ["eid"], settings.lines_needed), state_root, batch_id)
+        own = spark.read.schema(LINE_STATE).parquet(complete_batches(spark, state_root)[batch_id])
+        if not whole:
+            touched = own.select("eid").distinct()
+            own = own.unionByName(earlier.join(touched, "eid", "left_semi"))
+        heads = event_line_heads(own, settings)
         texts = repeat_each(F.col("texts"), F.col("copies"))
         result = copies.join(heads, "eid").select(
             *CALL_KEY, join_lines(texts, settings.separator, settings.narrative_cap,
@@ -154,4 +163,6 @@ def narratives_stream(spark: SparkSession, folder: str, sources: Sources, as_of:
 
 
 def read_narratives(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest_batch(spark, sink, NARRATIVES)
+    """The newest narrative of every call."""
+    return (read_changes(spark, sink, NARRATIVES).groupBy(*CALL_KEY)
+            .agg(F.max_by("comments", "batch").alias("comments")))

@@ -4,15 +4,22 @@ A batch writes its output to ``<root>/batch-<id>-<token>`` in one job; the
 folder counts once the job's ``_SUCCESS`` marker exists.  A replayed batch
 whose folder is complete writes nothing; an incomplete one is ignored and a
 new folder is written beside it.
+
+A batch may hold only what it changed.  Then every :data:`WHOLE_EVERY`-th batch
+holds everything, so that readers never need more than that many folders.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+WHOLE_EVERY = 16
+
 
 def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
@@ -45,13 +52,27 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str | None:
     return path
 
 
-def read_latest_batch(spark: SparkSession, root: str, schema: StructType,
-                      before: int | None = None) -> DataFrame:
-    """Output of the newest complete batch, or of the newest one before
-    batch ``before``; empty when there is none."""
+def read_latest_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Output of the newest complete batch; empty when there is none."""
     done = complete_batches(spark, root)
-    if before is not None:
-        done = {b: p for b, p in done.items() if b < before}
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(done[max(done)])
+
+
+def is_whole(batch_id: int) -> bool:
+    """Whether a batch must hold everything, not only what it changed."""
+    return batch_id % WHOLE_EVERY == 0
+
+
+def read_changes(spark: SparkSession, root: str, schema: StructType,
+                 before: int | None = None) -> DataFrame:
+    """Rows of the newest whole batch and of all later ones, with their
+    ``batch``; only batches before ``before`` count when it is given."""
+    done = {b: p for b, p in complete_batches(spark, root).items() if before is None or b < before}
+    start = max(filter(is_whole, done), default=0)
+    parts = [spark.read.schema(schema).parquet(path).withColumn("batch", F.lit(b).cast("long"))
+             for b, path in sorted(done.items()) if b >= start]
+    if not parts:
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
+    return reduce(DataFrame.unionByName, parts)

@@ -3,12 +3,15 @@
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from dispatchboard import jobs
 from dispatchboard.plans import extracts
 from dispatchboard.session import new_run_folder
 from dispatchboard.sources.schemas import CALLS, LOCATIONS
 from dispatchboard.sources.store import BoardStore
 from dispatchboard.sources.tables import Sources
+from dispatchboard.streaming import outputs
 from dispatchboard.streaming.board_stream import clock_stream, maintain_board
 from dispatchboard.streaming.extracts import (
     arrived_units_stream,
@@ -76,24 +79,33 @@ def test_recent_calls_stream_in_batches(spark, sf0001):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_narratives_stream_resumes_after_stop(spark, sf0001):
+def test_narratives_stream_resumes_and_writes_only_changes(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(outputs, "WHOLE_EVERY", 3)
     run = new_run_folder(spark, "test-narr-resume")
     table = spark.read.parquet(os.path.join(sf0001, "comments.parquet"))
     sources = Sources.from_folder(spark, sf0001)
-
-    def start():
+    for part in range(5):
+        table.filter(f"pmod(hash(comm, cdts), 5) = {part}").coalesce(1) \
+            .write.mode("append").parquet(f"{run}/comments")
         narratives_stream(spark, f"{run}/comments", sources, jobs.DEFAULT_AS_OF, f"{run}/out",
                           f"{run}/ck", available_now=True).awaitTermination()
-
-    table.filter("pmod(hash(comm, cdts), 2) = 0").coalesce(1) \
-        .write.mode("append").parquet(f"{run}/comments")
-    start()
-    table.filter("pmod(hash(comm, cdts), 2) = 1").coalesce(1) \
-        .write.mode("append").parquet(f"{run}/comments")
-    start()
     want = extracts.call_narratives(sources, jobs.DEFAULT_AS_OF)
     assert rows_of_spark(read_narratives(spark, f"{run}/out")) == rows_of_spark(want)
 
+    # one more line of one event: only its calls are written again
+    event = want.first().eid
+    last = max(outputs.complete_batches(spark, f"{run}/out"))
+    line = {"eid": event, "cdts": "0", "lin_grp": 0, "lin_ord": 0, "comm_key": 0, "comm": "made up for the test"}
+    spark.range(1).select(*[F.lit(line.get(f.name)).cast(f.dataType).alias(f.name) for f in table.schema]) \
+        .write.mode("append").parquet(f"{run}/comments")
+    narratives_stream(spark, f"{run}/comments", sources, jobs.DEFAULT_AS_OF, f"{run}/out",
+                      f"{run}/ck", available_now=True).awaitTermination()
+    batches = outputs.complete_batches(spark, f"{run}/out")
+    newest = spark.read.parquet(batches[max(batches)]).collect()
+    assert max(batches) == last + 1 and {r.eid for r in newest} == {event}
+    assert all(r.comments.startswith("made up for the test ") for r in newest)
+    assert read_narratives(spark, f"{run}/out").count() == want.count()
+
 
 def test_live_board_sees_new_calls(spark, sf0001):
     run, name = new_run_folder(spark, "test-live"), "test_live_board"
