@@ -30,6 +30,21 @@ def _hour(time):
     return F.expr(f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)")
 
 
+def peak_sums(changes: DataFrame) -> DataFrame:
+    """Per agency and hour, the ``peak`` of the running sum of ``step`` in order of ``at``.
+
+    Each second is summed on its own first, so that no task orders all changes of an hour.
+    """
+    second = F.floor(F.date_part(F.lit("minute"), "at") * 60 + F.date_part(F.lit("second"), "at"))
+    # a change at the end of the hour belongs after all others
+    timed = changes.withColumn("second", F.when(F.col("at") < F.expr("hour + interval 1 hour"), second).otherwise(3600))
+    within = F.sum("step").over(Window.partitionBy("ag_id", "hour", "second").orderBy("at"))
+    seconds = (timed.withColumn("sum", within).groupBy("ag_id", "hour", "second")
+               .agg(F.max("sum").alias("high"), F.sum("step").alias("step")))
+    before = F.sum("step").over(Window.partitionBy("ag_id", "hour").orderBy("second")) - F.col("step")
+    return seconds.withColumn("busy", before + F.col("high")).groupBy("ag_id", "hour").agg(F.max("busy").alias("peak"))
+
+
 def busy_units(history: SourceHistory, until: datetime) -> DataFrame:
     """Per agency and hour: units busy at any time in it, their busy seconds, and the most at once.
 
@@ -47,7 +62,6 @@ def busy_units(history: SourceHistory, until: datetime) -> DataFrame:
     totals = by_unit.groupBy("ag_id", "hour").agg(F.count(F.lit(1)).alias("units"), F.sum("seconds").cast("double").alias("busy_seconds"))
     steps = F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("step")), F.struct(F.col("till").alias("at"), F.lit(-1).alias("step"))))
     changes = pieces.select("ag_id", "hour", steps.alias("change")).groupBy("ag_id", "hour", "change.at").agg(F.sum("change.step").alias("step"))
-    at_once = F.sum("step").over(Window.partitionBy("ag_id", "hour").orderBy("at"))
-    peaks = changes.withColumn("busy", at_once).groupBy("ag_id", "hour").agg(F.max("busy").alias("peak"))
+    peaks = peak_sums(changes)
     both = totals["ag_id"].eqNullSafe(peaks["ag_id"]) & (totals["hour"] == peaks["hour"])
     return totals.join(peaks, both).select(totals["ag_id"], totals["hour"], "units", "busy_seconds", "peak")

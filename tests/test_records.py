@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from dispatchboard.plans.records import CallArchive, call_records
-from dispatchboard.plans.workload import busy_units
+from dispatchboard.plans.workload import busy_units, peak_sums
 from dispatchboard.session import new_run_folder
 from dispatchboard.sources.schemas import CALL_STATES, UNIT_LOG
 from dispatchboard.sources.tables import SourceHistory
@@ -65,3 +65,14 @@ def test_busy_units_match_a_count_by_the_second(spark):
             at_once[name, second // 3600] = max(at_once[name, second // 3600], n)
     want = {(a, START + timedelta(hours=h), len(units[a, h]), float(s), at_once[a, h]) for (a, h), s in seconds.items()}
     assert {tuple(r) for r in busy_units(_history(spark, log + log[:9]), until).collect()} == want
+
+
+def test_peaks_of_many_changes_within_a_second(spark):
+    changes = spark.range(4000).selectExpr(
+        "concat('A', id % 2) AS ag_id", "timestamp_ntz'2026-02-03 01:00:00' AS hour", "hash(id) % 3 AS step",
+        "timestamp_ntz'2026-02-03 01:00:00' + make_dt_interval(0, 0, 0, cast(pmod(hash(id, 5), 36001) * 0.1 AS decimal(18, 6))) AS at",
+    ).groupBy("ag_id", "hour", "at").agg(F.sum("step").alias("step"))
+    running = {}
+    for row in sorted(changes.collect(), key=lambda r: r["at"]):
+        running.setdefault(row.ag_id, [0]).append(running.get(row.ag_id, [0])[-1] + row.step)
+    assert {r.ag_id: r.peak for r in peak_sums(changes).collect()} == {a: max(sums[1:]) for a, sums in running.items()}
