@@ -13,8 +13,10 @@
    of their texts, so they are not kept: those of clusters are built again.
 
 Equal sets are one row from the start, however many copies a text has. Bands and
-clusters that many sets share are cut into blocks of bounded size, and each pair
-of blocks is compared on its own. A comparison stops for a text once it is
+clusters that many sets share are cut into blocks of bounded size. What the blocks
+have in common joins their groups, and only sets left outside the largest group
+are compared with all other blocks, so the work for a large group of copies grows
+with its size, not with its square. A comparison stops for a text once it is
 reached, and only links that join texts leave a task, never all pairs.
 
 With 25 bands of 5 registers, two sets at 85 per cent miss each other in all
@@ -43,6 +45,7 @@ BANDS, BAND_ROWS = 25, 5
 REGISTERS = BANDS * BAND_ROWS
 BLOCK_SETS = 1 << 12
 BLOCK_SHINGLES = 1 << 19
+GUIDE_SHARE = 8  # guides weigh about one part in eight of a block
 _CHUNK = 1 << 15
 _FRACTION_BITS = 25
 _LINKS = "a long, b long"
@@ -171,18 +174,6 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return spanning_links(len(sets), near)
 
 
-def in_blocks(rows: DataFrame, weight, most: int) -> DataFrame:
-    """``rows`` under a new ``key`` for each pair of blocks of the old one.
-
-    A key whose rows weigh more than ``most`` is dealt into blocks; any two of its
-    rows meet under one of the new keys. Keys of a single row are left out.
-    """
-    sizes = rows.groupBy("key").agg(F.count("*").alias("n"), F.ceil(F.sum(weight) / most).cast("int").alias("blocks")).filter("n > 1").drop("n")
-    met = rows.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("row", F.lit("block")), F.col("blocks")))
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.withColumn("key", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))).select(rows.columns)
-
-
 def links_within(rows: DataFrame, find: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """``find`` applied to all rows of each ``key``; its places become ``row`` numbers."""
 
@@ -208,6 +199,40 @@ def links_within(rows: DataFrame, find: Callable[[pa.Table], np.ndarray]) -> Dat
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(link, _LINKS)
 
 
+def groups_within(rows: DataFrame, values: DataFrame, find: Callable[[pa.Table], np.ndarray], most: int) -> DataFrame:
+    """``node`` and ``root`` of the rows that ``find`` joins under the keys they share.
+
+    ``rows`` has ``key``, ``row`` and ``weight``; ``values`` has what ``find`` reads of
+    each ``row``. A key that weighs more than ``most`` is dealt into blocks, each of
+    which also gets the same few guides from the whole key, so that groups join up
+    across blocks. Rows outside the largest group of such a key then meet every
+    block; those inside it need not meet again.
+    """
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n"), F.ceil(F.sum("weight") / most).cast("int").alias("blocks")).filter("n > 1").drop("n")
+    dealt = stored(rows.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("row", F.lit("block")), F.col("blocks"))), "dealt-rows")
+    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
+    guide = F.pmod(F.xxhash64("row", F.lit("guide")), GUIDE_SHARE * F.col("blocks")) == 0
+
+    def links(cells: DataFrame) -> DataFrame:
+        return links_within(cells.join(values, "row").select("key", "row", *(c for c in values.columns if c != "row")), find)
+
+    first = dealt.withColumn("block", F.explode(F.when(guide, every_block).otherwise(F.array("own"))))
+    roots = component_roots(links(first.select(F.xxhash64("key", "block").alias("key"), "row")))
+
+    split = dealt.filter("blocks > 1").join(roots, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row"))
+    groups = split.groupBy("key", "root").agg(F.sum("weight").alias("weight"))
+    largest = groups.groupBy("key").agg(F.max(F.struct("weight", "root")).alias("largest"), F.sum("weight").alias("total"))
+    open_keys = largest.select("key", F.col("largest.root").alias("inside"), F.ceil((F.col("total") - F.col("largest.weight")) / most).alias("chunks")).filter("chunks > 0")
+    left = stored(split.join(open_keys, "key"), "ungrouped-rows")
+    if left.isEmpty():
+        return roots
+    chunk = F.pmod(F.xxhash64("row", F.lit("chunk")), F.col("chunks"))
+    met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda c: F.xxhash64("key", "own", c))
+    meeting = F.when(F.col("root") != F.col("inside"), F.transform(every_block, lambda b: F.xxhash64("key", b, chunk))).otherwise(F.array().cast("array<long>"))
+    second = left.select(F.explode(F.array_union(met, meeting)).alias("key"), "row")
+    return component_roots(roots.union(links(second)))
+
+
 def near_duplicate_sets(docs: DataFrame, length: int = 5, percent: int = 85, least_match: float = 0.7) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -224,15 +249,12 @@ def near_duplicate_sets(docs: DataFrame, length: int = 5, percent: int = 85, lea
         return similar_sets([np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles").combine_chunks()], percent)
 
     single = rows.join(firsts.select("row"), "row")
-    banded = single.select("row", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("key"), "row")
-    met = in_blocks(banded, F.lit(1), BLOCK_SETS).join(single.select("row", "marks"), "row").select("key", "row", "marks")
-    clusters = component_roots(links_within(met, marks_of))
+    banded = single.select("row", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("key"), "row", F.lit(1).alias("weight"))
+    clusters = groups_within(banded, single.select("row", "marks"), marks_of, BLOCK_SETS)
     members = clusters.select(F.col("root").alias("key"), F.col("node").alias("row")).union(clusters.select("root", "root").distinct())
-    members = stored(members.join(rows.select("row", "doc_id", "text_hash", "n_shingles"), "row"), "cluster-members")
-    sized = in_blocks(members.select("key", "row", "n_shingles"), F.col("n_shingles"), BLOCK_SHINGLES)
-    sets = sets_again(docs, members.select("row", "doc_id", "text_hash"), length)
-    links = links_within(sized.join(sets, "row").select("key", "row", "shingles"), sets_of)
-    roots = component_roots(links)
+    members = stored(members.join(rows.select("row", "doc_id", "text_hash", F.col("n_shingles").alias("weight")), "row"), "cluster-members")
+    sets = stored(sets_again(docs, members.select("row", "doc_id", "text_hash"), length), "cluster-sets")
+    roots = groups_within(members.select("key", "row", "weight"), sets, sets_of, BLOCK_SHINGLES)
 
     placed = firsts.join(roots, F.col("row") == F.col("node"), "left").select("set", "first", F.coalesce("root", "row").alias("root"))
     least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
