@@ -32,10 +32,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dispatchboard.llm.hash_filter import hash_filter, may_hold
 from dispatchboard.llm.storage import stored
 from dispatchboard.llm.toxicity import _WORD_BYTES
 
-FILTER_BITS = 24
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,12 +56,6 @@ def gram_codes(words: np.ndarray, gram: int) -> np.ndarray:
     return code.view(np.int64)
 
 
-def _slots(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two positions of each code in the filter."""
-    bits = codes.view(np.uint64)
-    return (bits >> np.uint64(64 - FILTER_BITS)).astype(np.int64), (bits & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-
-
 def most_score(document: np.ndarray, item: np.ndarray) -> int:
     """No alignment scores more: the best run of item words, +1 for each that the document has and -1 for others."""
     total = np.cumsum(np.r_[0, np.where(np.isin(item, document), 1, -1)])
@@ -97,22 +91,6 @@ def _seeds(items: DataFrame, gram: int) -> DataFrame:
     return items.select("item_id", "text").distinct().select("item_id", coded("text").alias("code")).select("item_id", "code.*")
 
 
-def _filter(seeds: DataFrame, parts: int = 8) -> np.ndarray:
-    """One byte for each eight slots; its size does not depend on the seeds."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = np.zeros(1 << FILTER_BITS, bool)
-        for batch in batches:
-            for slots in _slots(batch.column(0).to_numpy()):
-                taken[slots] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(taken).tobytes()], pa.binary())], names=["taken"])
-
-    taken = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in seeds.select("seed").repartition(parts).mapInArrow(mark, "taken binary").toLocalIterator():
-        taken |= np.frombuffer(row.taken, np.uint8)
-    return taken
-
-
 def rare_seeds(seeds: DataFrame, places: DataFrame, least_shared: float) -> DataFrame:
     """The ``item_id`` and ``seed`` rows of which every copy holds one.
 
@@ -126,21 +104,16 @@ def rare_seeds(seeds: DataFrame, places: DataFrame, least_shared: float) -> Data
 
 def _documents_with_seeds(docs: DataFrame, seeds: DataFrame, gram: int) -> DataFrame:
     """Words and seed candidates of the documents that hold any."""
-    taken = docs.sparkSession.sparkContext.broadcast(_filter(seeds))
+    taken = docs.sparkSession.sparkContext.broadcast(hash_filter(seeds.select("seed")))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def marked(codes: np.ndarray) -> np.ndarray:
-        for slot in (0, 1):
-            at = _slots(codes)[slot]
-            codes = codes[(taken.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
-        return codes
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, words, found = [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 coded = word_codes(text)
-                seeds = np.unique(marked(gram_codes(coded, gram)))
+                codes = gram_codes(coded, gram)
+                seeds = np.unique(codes[may_hold(taken.value, codes)])
                 if len(seeds):
                     rows.append(row)
                     words.append(coded.tobytes())

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from dispatchboard.llm.components import component_roots
+from dispatchboard.llm.hash_filter import hash_filter, may_hold
 from dispatchboard.llm.storage import stored
 
 BANDS, BAND_ROWS = 25, 5
@@ -130,7 +131,14 @@ def sets_again(docs: DataFrame, rows: DataFrame, length: int = 5) -> DataFrame:
                 sets = [shingles(text.as_py(), length).tobytes() for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], names=["row", "shingles"])
 
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), F.col("text").cast("binary").alias("text"))
+    taken = docs.sparkSession.sparkContext.broadcast(hash_filter(rows.select(F.xxhash64("doc_id", "text_hash"))))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(taken.value, batch.column(1).to_numpy())))
+
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("doc_id", F.xxhash64("text")).alias("place"), F.xxhash64("text").alias("hash"), F.col("text").cast("binary").alias("text"))
+    texts = texts.mapInArrow(wanted, texts.schema)  # only these are shuffled
     found = rows.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     return found.select("row", "text").mapInArrow(build, "row long, shingles binary").dropDuplicates(["row"])
 
