@@ -12,7 +12,7 @@ from dispatchboard.sources.schemas import CALLS, LOCATIONS
 from dispatchboard.sources.store import BoardStore
 from dispatchboard.sources.tables import Sources
 from dispatchboard.streaming import outputs
-from dispatchboard.streaming.board_stream import clock_stream, maintain_board
+from dispatchboard.streaming.board_stream import clock_stream, maintain_board, tick_stream
 from dispatchboard.streaming.extracts import (
     arrived_units_stream,
     narratives_stream,
@@ -57,6 +57,19 @@ def test_unit_stream_in_batches(spark, sf0001):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_streams_read_tables_stored_as_files_or_folders(spark):
+    run = new_run_folder(spark, "test-table-stream")
+    ticks = spark.sql("SELECT id AS tick_id, timestamp_ntz'2026-02-03 06:00:00' AS as_of FROM range(1, 9)")
+    ticks.repartition(3).write.parquet(f"{run}/ticks.parquet")
+    ticks.repartition(1).write.parquet(f"{run}/other.parquet")
+    file = next(name for name in os.listdir(f"{run}/other.parquet") if name.endswith(".parquet"))
+    for folder, name in ((run, "ticks.parquet"), (f"{run}/other.parquet", file)):
+        out = f"{run}/out-{len(name)}"
+        (tick_stream(spark, folder, name).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", f"{out}-ck").trigger(availableNow=True).start().awaitTermination())
+        assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(ticks)
+
+
 def test_kept_lines_stream(spark, sf0001):
     assert rows_of_spark(jobs.stream_kept_lines(spark, sf0001)) == \
         rows_of_spark(jobs.kept_comment_lines(spark, sf0001))
