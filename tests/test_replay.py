@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from dispatchboard import jobs
 from dispatchboard.plans import replay
 from dispatchboard.plans.replay import Schedule, advance, replay_sequential
 from dispatchboard.session import new_run_folder
@@ -100,3 +102,12 @@ def test_split_replay_equals_whole(spark, sf0001):
     advance(split, sources, ticks.filter("tick_id <= 60"))
     assert rows_of_spark(split.read_latest()) == rows_of_spark(whole.read_latest())
     assert Counter(s.first for s in split.segments()) == Counter({1: 1, 21: 1})
+
+
+def test_versions_are_written_by_as_many_tasks_as_their_rows_need(spark, sf0001, monkeypatch):
+    few = jobs.board_versions(spark, sf0001)
+    monkeypatch.setattr(replay, "TASK_ROWS", 1_000)
+    many = jobs.board_versions(spark, sf0001)
+    held = many.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 3 and max(row["count"] for row in held) < many.count() / 2
+    assert rows_of_spark(many) == rows_of_spark(few)
