@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dispatchboard import jobs
+from dispatchboard.operators.joins import join_comments
 from dispatchboard.plans import extracts, refresh
 from dispatchboard.settings import BoardSettings
 from dispatchboard.sources.tables import Sources, read_board, table_path
@@ -38,3 +40,17 @@ def test_truncated_narratives_are_those_that_fill_the_cap(spark, sf001):
     cut = {tuple(r)[:3] for r in jobs.call_narratives(spark, sf001).collect() if len(r.comments) == 4000}
     lines = {tuple(r)[:3]: r.lines for r in jobs.ordered_call_lines(spark, sf001).collect()}
     assert full <= cut and full == {key for key, texts in lines.items() if len(" ".join(texts)) > 4000}
+
+
+def test_lines_of_a_busy_event_are_dealt_out_and_all_joined(spark):
+    calls = spark.sql("SELECT id DIV 2 AS eid, CAST(id AS string) AS num_1 FROM range(8)")
+    lines = spark.sql("SELECT IF(id < 900, 1L, id % 5) AS eid, CAST(id DIV 2 AS string) AS comm FROM range(1000)")
+    got = join_comments(calls, lines, part_lines=50)
+    assert rows_of_spark(got.select("eid", "num_1", "comm")) == rows_of_spark(
+        lines.join(calls, "eid").select("eid", "num_1", "comm"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        busy = join_comments(calls, lines, part_lines=50).filter("eid = 1")
+        assert busy.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
