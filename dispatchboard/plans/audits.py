@@ -25,7 +25,7 @@ from dispatchboard.functions.stamps import (
 )
 from dispatchboard.operators.aggregates import count_distinct_by, first_lines, ordered_collect
 from dispatchboard.operators.filters import after, code_is, flag_set, has_text, suppress_lines
-from dispatchboard.operators.joins import restrict_to
+from dispatchboard.operators.joins import join_comments, restrict_to
 from dispatchboard.operators.sizing import maybe_broadcast
 from dispatchboard.plans.extracts import (
     current_location_rows,
@@ -305,7 +305,7 @@ def call_comment_lines(sources: Sources, settings: BoardSettings = DEFAULT_SETTI
     """Every open call paired with every comment line of its event."""
     calls = open_call_slice(sources, None, settings)
     slim = calls.calls.select("eid", "num_1", "ag_id", "ad_ts")
-    return (sources.comments(where=calls.events).join(maybe_broadcast(slim, calls.small), "eid")
+    return (join_comments(slim, sources.comments(where=calls.events), calls.small)
             .select("eid", "num_1", "ag_id", "ad_ts", "cdts", "lin_grp", "lin_ord",
                     "comm_key", "comm"))
 
