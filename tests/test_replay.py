@@ -90,6 +90,28 @@ def test_failed_tick_is_tried_again_once(spark, sf0001):
     assert [s.first for s in store.segments()] == [4] and rows_of_spark(store.read_latest()) == newest
 
 
+def test_waiting_ticks_share_one_replay(spark, sf0001, monkeypatch):
+    board, sources, ticks = _inputs(spark, sf0001)
+    run, replays = new_run_folder(spark, "test-shared"), []
+
+    class Counted(replay.Replay):
+        def __init__(self, *args, **kwargs):
+            replays.append(self)
+            super().__init__(*args, **kwargs)
+
+    monkeypatch.setattr(replay, "Replay", Counted)
+    ticks = ticks.filter("tick_id <= 5")
+    store = BoardStore(spark, f"{run}/board", base=board)
+    advance(store, sources, ticks, quarantine=f"{run}/refused", commit_ticks=2)
+    assert len(replays) == 1
+    assert [(s.first, s.last) for s in store.segments()] == [(1, 2), (3, 4), (5, 5)]
+    single = BoardStore(spark, f"{run}/single", base=board)
+    replay_sequential(single, sources, Schedule.from_ticks(ticks), quarantine=f"{run}/single-refused")
+    for tick in range(1, 6):
+        assert rows_of_spark(store.read_version(tick)) == rows_of_spark(single.read_version(tick))
+    assert rows_of_spark(store.read_refused(f"{run}/refused")) == rows_of_spark(single.read_refused(f"{run}/single-refused"))
+
+
 def test_split_replay_equals_whole(spark, sf0001):
     board, sources, ticks = _inputs(spark, sf0001)
     run = new_run_folder(spark, "test-split")
