@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("calls", "locations", "comments", "unit_history", "board", "ticks")
+TABLES = ("calls", "locations", "comments", "unit_history", "board", "ticks", "documents", "benchmark")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
